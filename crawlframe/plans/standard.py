@@ -385,29 +385,32 @@ def extract_businesses(spark: SparkSession, location: str) -> DataFrame:
 
 # -- the whole question ------------------------------------------------------
 
-def check_postal_list(spark: SparkSession, location: str, list_id: int) -> None:
-    """Fail before any work when the postal list holds no non-blank code."""
-    codes = read_postal_codes(T.read_postal_lines(spark, location).where(F.col("list_id") == list_id))
-    if codes.isEmpty():
-        raise EmptyPostalList(f"postal list {list_id} holds no postal code")
+def answer_query(log: DataFrame, sites: DataFrame, postal_lines: DataFrame, query: DirectoryQuery = STANDARD,
+                 export_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """The directory answer for one query over crawl tables, ordered by source_url.
 
-
-def find_businesses(spark: SparkSession, location: str, query: DirectoryQuery = STANDARD,
-                    export_path: str | None = None, report_path: str | None = None) -> DataFrame:
-    """The directory answer for one query, ordered by source_url.
-
-    Writes the CSV export and the run's crawl report (to the given paths, or
-    below the shared folder) and returns the records.
+    Fails before any work when the query's postal list holds no code. Writes
+    the CSV export and the run's crawl report (to the given paths, or below the
+    shared folder) and returns the records.
     """
+    spark = log.sparkSession
     if query.postal_list_id is not None:
-        check_postal_list(spark, location, query.postal_list_id)
-    p = pipeline(spark, location, query)
+        if read_postal_codes(postal_lines.where(F.col("list_id") == query.postal_list_id)).isEmpty():
+            raise EmptyPostalList(f"postal list {query.postal_list_id} holds no postal code")
+    p = DirectoryPipeline(log, sites, query_runs(spark, [query]), postal_lines)
     records = checkpoint(_single(p.answer()))
     export_csv(records, export_path or work_path(spark, "find_businesses_csv"))
     _single(R.crawl_report(p)).write.mode("overwrite").parquet(report_path or work_path(spark, "crawl_report"))
     return records.orderBy("source_url")
 
 
+def find_businesses(spark: SparkSession, location: str, query: DirectoryQuery = STANDARD,
+                    export_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """``answer_query`` over the crawl tables stored in ``location``."""
+    return answer_query(T.read_fetches(spark, location), T.read_sites(spark, location),
+                        T.read_postal_lines(spark, location), query, export_path, report_path)
+
+
 def find_businesses_job(spark: SparkSession, location: str) -> DataFrame:
     return find_businesses(spark, location)
 
@@ -549,7 +552,8 @@ def run_saved_searches(spark: SparkSession, location: str, output_path: str | No
     results = p.answer().withColumnRenamed("run_id", "search_id")
     results.sortWithinPartitions("search_id").write.mode("append").partitionBy("search_id").parquet(path)
     mark_finished(pending, path)
-    return spark.read.parquet(path).select(F.col("search_id").cast("long"), *RECORD_FIELDS)
+    schema = "search_id long, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
+    return spark.read.schema(schema).parquet(path).select("search_id", *RECORD_FIELDS)
 
 
 def search_funnel(spark: SparkSession, location: str) -> DataFrame:
