@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.session import checkpoint
+from crawlframe.session import checkpoint, checkpoint_counted, union_all
 
 
 def pagination_chains(seeds: DataFrame, edges: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -30,11 +30,16 @@ def pagination_chains(seeds: DataFrame, edges: DataFrame, bodies: DataFrame) ->
             F.col("url").alias("src"), F.col("next_url").alias("dst")
         )
     )
-    reached = checkpoint(
+    reached, seeded = checkpoint_counted(
         seeds.select("url").distinct().join(have, "url").select(F.col("url").alias("seed"), "url", F.lit(0).alias("step"))
     )
+    if seeded == 0:
+        return reached
+    # Reached pairs are the union of the round tables (files, never rewritten).
+    rounds = [reached]
     span = 1
     while True:
+        reached = union_all(rounds)
         moved = reached.join(jump, reached["url"] == jump["src"]).select(
             "seed", F.col("dst").alias("url"), (F.col("step") + F.lit(span)).alias("step")
         )
@@ -43,10 +48,10 @@ def pagination_chains(seeds: DataFrame, edges: DataFrame, bodies: DataFrame) ->
             .groupBy("seed", "url")
             .agg(F.min("step").alias("step"))
         )
-        fresh = checkpoint(fresh)
-        if fresh.isEmpty():
+        fresh, added = checkpoint_counted(fresh)
+        if added == 0:
             return reached
-        reached = checkpoint(reached.unionByName(fresh))
+        rounds.append(fresh)
         a = jump.alias("a")
         b = jump.alias("b")
         jump = checkpoint(

@@ -3,7 +3,7 @@
 A sitemap document is read once per URL (``sitemap_documents``); indexes give
 edges, URL sets give entries. The closure is a loop with one join per level:
 the frontier joins the edges, new URLs are kept once with their smallest
-(depth, path), and each level is checkpointed. ``path`` is the list of child
+(depth, path), and each level is written once as its own table. ``path`` is the list of child
 positions from the root, so ordering by (depth, path) reproduces the visit
 order of a breadth-first crawl with a FIFO queue. Closures of many sites and
 retry settings run in the same loop, keyed by (site_id, max_retries).
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import sitemap_xml as X
 from crawlframe.functions import urls as U
 from crawlframe.operators.url_filters import domain_filter, route_sitemap, sitemap_follow_filter
-from crawlframe.session import checkpoint
+from crawlframe.session import checkpoint, checkpoint_counted, union_all
 
 
 def sitemap_like(url):
@@ -104,9 +104,11 @@ def sitemap_closure(docs: DataFrame, roots: DataFrame) -> DataFrame:
         docs.select(F.col("url").alias("parent"), "decided_attempt"), "parent"
     )
     frontier = checkpoint(start)
-    reached = frontier
+    levels = [frontier]
     depth = 0
     while True:
+        # Everything reached so far is the union of the level tables (files, never rewritten).
+        reached = union_all(levels)
         step = (
             frontier.join(edges, frontier["url"] == edges["parent"])
             .where((F.col("decided_attempt") <= F.col("max_retries")) & sitemap_follow_filter(F.col("child"), F.col("root_url")))
@@ -120,12 +122,13 @@ def sitemap_closure(docs: DataFrame, roots: DataFrame) -> DataFrame:
             .withColumn("depth", F.lit(depth + 1))
             .select(*key, "root_url", "domain", "url", "depth", "path")
         )
-        fresh = checkpoint(fresh)
-        if fresh.isEmpty():
+        fresh, added = checkpoint_counted(fresh)
+        if added == 0:
             break
-        reached = checkpoint(reached.unionByName(fresh))
+        levels.append(fresh)
         frontier = fresh
         depth += 1
+    reached = union_all(levels)
     w = Window.partitionBy(*key).orderBy("depth", "path")
     return reached.select(*key, "url", "depth", "path", F.row_number().over(w).cast("int").alias("rank"))
 

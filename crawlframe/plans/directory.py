@@ -25,7 +25,7 @@ from crawlframe.operators import sitemaps as S
 from crawlframe.operators.pagination import chain_endings, pagination_chains
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.schemas import CONTACT_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, union_all
 from crawlframe.sources import crawl as C
 from crawlframe.sources.postal import normalise_postal_codes, read_postal_codes
 
@@ -44,15 +44,20 @@ class DirectoryPipeline:
         self.postal_lines = postal_lines
 
     # -- inputs -----------------------------------------------------------
+    @cached_property
+    def _runs_counted(self) -> tuple[DataFrame, int]:
+        sites = self.sites.select("site_id", *SITE_COLUMNS)
+        return checkpoint_counted(self.runs_only.join(sites, "site_id"))
+
     @cached_property
     def runs(self) -> DataFrame:
         """Runs with their site profile columns."""
-        sites = self.sites.select("site_id", *SITE_COLUMNS)
-        return checkpoint(self.runs_only.join(sites, "site_id"))
+        return self._runs_counted[0]
 
     @cached_property
     def small_runs(self) -> DataFrame:
-        return broadcast_if_small(self.runs)
+        """The runs, broadcast when their count (taken while writing them) is small."""
+        return broadcast_if_small(self.runs, known_rows=self._runs_counted[1])
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -152,25 +157,34 @@ class DirectoryPipeline:
         parts = [
             self.next_edges(labels).withColumn("labels_key", F.lit(LABEL_SEP.join(labels))) for labels in self.label_sets
         ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return checkpoint(out)
+        return checkpoint(union_all(parts))
+
+    @cached_property
+    def seeds(self) -> tuple[DataFrame, int]:
+        """Distinct search seeds of all runs, and how many there are."""
+        return checkpoint_counted(self.discovered.where(F.col("kind") == "search").select("url").distinct())
+
+    @property
+    def has_seeds(self) -> bool:
+        """Whether any run has a search seed; without one no result page is parsed at all."""
+        return self.seeds[1] > 0
+
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
 
     @cached_property
     def chains(self) -> DataFrame:
         """labels_key, seed, url, step, decided_attempt for every discovered seed (any run)."""
-        seeds = checkpoint(self.discovered.where(F.col("kind") == "search").select("url").distinct())
+        if not self.has_seeds:
+            return self._empty("url string, seed string, step int, labels_key string, decided_attempt int")
+        seeds = self.seeds[0]
         parts = []
         for labels in self.label_sets:
             key = LABEL_SEP.join(labels)
             edges = self.edges_all.where(F.col("labels_key") == key).drop("labels_key")
             walked = pagination_chains(seeds, edges, self.page_index)
             parts.append(walked.withColumn("labels_key", F.lit(key)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        with_attempts = out.join(self.page_index.select("url", "decided_attempt"), "url")
+        with_attempts = union_all(parts).join(self.page_index.select("url", "decided_attempt"), "url")
         return checkpoint(with_attempts)
 
     @cached_property
@@ -182,10 +196,7 @@ class DirectoryPipeline:
             chains = self.chains.where(F.col("labels_key") == key)
             edges = self.edges_all.where(F.col("labels_key") == key).drop("labels_key")
             parts.append(chain_endings(chains, edges, self.page_index).withColumn("labels_key", F.lit(key)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return union_all(parts)
 
     def _run_labels_key(self) -> DataFrame:
         return self.runs.select("run_id", F.array_join(F.array_sort("next_labels"), LABEL_SEP).alias("labels_key"))
@@ -205,6 +216,8 @@ class DirectoryPipeline:
     @cached_property
     def run_chain_endings(self) -> DataFrame:
         """run_id, seed, pages, ending for every seed of a run that has a body within the run's attempts."""
+        if not self.has_seeds:
+            return self._empty("run_id long, seed string, pages int, ending string, last_url string, next_url string")
         cut_seeds = (
             self.run_chains.groupBy("run_id", "seed")
             .agg(F.count(F.lit(1)).cast("int").alias("pages"), F.max_by("url", "step").alias("last_url"))
@@ -219,6 +232,8 @@ class DirectoryPipeline:
     @cached_property
     def listing_links(self) -> DataFrame:
         """run_id, page_url, url: detail links found on each run's chain pages, rebased on the run's site."""
+        if not self.has_seeds:
+            return self._empty("run_id long, page_url string, url string")
         pages = self.run_chains.select("run_id", F.col("url").alias("page_url")).distinct()
         paths = self.search_facts.select(F.col("url").alias("page_url"), F.explode("link_paths").alias("path"))
         site = self.runs.select("run_id", "base_url", "languages", "detail_marker")
@@ -276,16 +291,21 @@ class DirectoryPipeline:
     @cached_property
     def run_codes(self) -> DataFrame:
         """run_id, code: each run's normalised postal codes (runs without a list have none)."""
+        return self.run_codes_counted[0]
+
+    @cached_property
+    def run_codes_counted(self) -> tuple[DataFrame, int]:
         if self.postal_lines is None:
-            return self.spark.createDataFrame([], "run_id long, code string")
+            return self.spark.createDataFrame([], "run_id long, code string"), 0
         codes = normalise_postal_codes(read_postal_codes(self.postal_lines))
-        lists = self.runs.where(F.col("postal_list_id").isNotNull()).select("run_id", F.col("postal_list_id").alias("list_id"))
-        return checkpoint(broadcast_if_small(lists).join(codes, "list_id").select("run_id", "code"))
+        lists = self.small_runs.where(F.col("postal_list_id").isNotNull()).select("run_id", F.col("postal_list_id").alias("list_id"))
+        return checkpoint_counted(lists.join(codes, "list_id").select("run_id", "code"))
 
     @cached_property
     def kept_records(self) -> DataFrame:
         """The answer: run_id, source_url and seven fields after the postal filter."""
-        return postal_filter(self.records, broadcast_if_small(self.run_codes))
+        codes, rows = self.run_codes_counted
+        return postal_filter(self.records, broadcast_if_small(codes, known_rows=rows))
 
     def answer(self) -> DataFrame:
         return self.kept_records.select("run_id", "source_url", *CONTACT_FIELDS)

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[int, str] = {}
@@ -61,25 +61,57 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "crawlframe-out", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``df`` as a Parquet table in the shared folder; return it read back and its row count.
 
-    This cuts the lineage (a lost executor re-reads files instead of redoing
+    Writing cuts the lineage (a lost executor re-reads files instead of redoing
     parsing or iterations), runs the plan exactly once, and gives adaptive
-    execution real file sizes for its join decisions.
+    execution real file sizes for its join decisions. The rows are counted by
+    an observation during the write, so loops learn whether a step produced
+    anything without running a second job.
     """
     spark = df.sparkSession
     path = os.path.join(shared_root(spark), "stages", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(rows.get["rows"])
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and read it back (see ``checkpoint_counted``)."""
+    return checkpoint_counted(df)[0]
+
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all ``parts`` (same columns), as one plan over their files."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, known_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise leave the join to a shuffle.
 
     Use it for tables whose size does not follow the crawl (sites, postal codes,
-    saved searches); it runs one cheap count job.
+    saved searches). ``known_rows`` is a count taken earlier (for instance by
+    ``checkpoint_counted``); without it one cheap, limited count job runs.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def read_or_create(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, created empty first when it does not exist yet.
+
+    Appending an empty frame creates the folder on a first run and adds no rows
+    otherwise, so readers of state tables (progress markers, changelogs) never
+    depend on a failed read to learn that a table is new.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("append")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -22,7 +22,7 @@ from crawlframe.operators import pages as P
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.operators.url_filters import detail_url_filter
 from crawlframe.schemas import RECORD_FIELDS
-from crawlframe.session import checkpoint
+from crawlframe.session import checkpoint, read_or_create
 from crawlframe.sources.crawl import DECISIVE, decoded
 
 BUCKETS = 64
@@ -52,11 +52,8 @@ class IncrementalBusinessTable:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
     @staticmethod
-    def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
+    def _read(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
+        return read_or_create(spark, path, schema, partition_by)
 
     def committed_batches(self, spark: SparkSession) -> set[int]:
         rows = self._read(spark, self.progress_path, "batch_id long").collect()
@@ -64,7 +61,7 @@ class IncrementalBusinessTable:
 
     def table(self, spark: SparkSession) -> DataFrame:
         schema = ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int"
-        return self._read(spark, self.table_path, schema).select(*RECORD_FIELDS)
+        return self._read(spark, self.table_path, schema, "bucket").select(*RECORD_FIELDS)
 
     # -- one batch -----------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +115,7 @@ class IncrementalBusinessTable:
         fresh = self._records_for(spark, touched, batch_id).withColumn("bucket", bucket)
         touched_keys = touched.select(F.col("url").alias("source_url")).withColumn("bucket", bucket)
         buckets = touched_keys.select("bucket").distinct()
-        current = self._read(spark, self.table_path, ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int")
+        current = self._read(spark, self.table_path, ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int", "bucket")
         kept = current.join(buckets, "bucket", "left_semi").join(touched_keys, ["bucket", "source_url"], "left_anti")
         merged = checkpoint(kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")))
         self._overwrite_partition(merged, self.table_path, "bucket")

@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.schemas import FETCH_SCHEMA
+from crawlframe.session import read_or_create
 from crawlframe.sources.crawl import DECISIVE, url_sites
 
+# Rows of the outcome changelog: a URL's outcome as of one micro-batch.
+CHANGE_SCHEMA = "url string, outcome string, decided_attempt int, status_code int, fetch_id long, batch_id long"
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a single file becomes a one-file glob."""
@@ -89,11 +93,8 @@ class OutcomeChangelog:
             .parquet(path)
         )
 
-    def _previous(self, spark: SparkSession, urls: DataFrame, batch_id: int) -> DataFrame | None:
-        try:
-            history = spark.read.parquet(self.changes).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
+    def _previous(self, spark: SparkSession, urls: DataFrame, batch_id: int) -> DataFrame:
+        history = read_or_create(spark, self.changes, CHANGE_SCHEMA, "batch_id").where(F.col("batch_id") < batch_id)
         recent = history.join(urls, "url", "left_semi").groupBy("url").agg(
             F.max_by("outcome", "batch_id").alias("previous")
         )
@@ -105,11 +106,7 @@ class OutcomeChangelog:
         try:
             if self.sites is not None:
                 previous = self._previous(spark, updates.select("url"), batch_id)
-                changed = updates.select("url", "outcome")
-                if previous is not None:
-                    changed = changed.join(previous, "url", "left")
-                else:
-                    changed = changed.withColumn("previous", F.lit(None).cast("string"))
+                changed = updates.select("url", "outcome").join(previous, "url", "left")
                 moves = changed.where(F.col("previous").isNull() | (F.col("previous") != F.col("outcome")))
                 plus = moves.select("url", "outcome", F.lit(1).alias("delta"))
                 minus = moves.where(F.col("previous").isNotNull()).select("url", F.col("previous").alias("outcome"), F.lit(-1).alias("delta"))

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlframe.session import read_or_create
+
 
 def _marker_path(output_path: str) -> str:
     return output_path.rstrip("/") + "_committed"
 
 
-def finished_partitions(spark: SparkSession, output_path: str) -> DataFrame | None:
-    """run_id of every unit already committed to ``output_path``, or None before the first commit."""
-    try:
-        return spark.read.parquet(_marker_path(output_path)).select("run_id").distinct()
-    except Exception:
-        return None
+def finished_partitions(spark: SparkSession, output_path: str) -> DataFrame:
+    """run_id of every unit already committed to ``output_path`` (none before the first commit)."""
+    return read_or_create(spark, _marker_path(output_path), "run_id long").select("run_id").distinct()
 
 
 def mark_finished(run_ids: DataFrame, output_path: str) -> None:
