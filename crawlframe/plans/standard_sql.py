@@ -77,3 +77,31 @@ GROUP BY o.site_id, r.outcome
 )
 
 SITE_URLS_SQL = "WITH " + _HOSTS.strip() + "\nSELECT url FROM owned WHERE site_id = 1"
+
+READ_CRAWL_SQL = """
+SELECT DISTINCT fetch_id, url, attempt, status_code, content, fetched_at, logged_at
+FROM fetches
+WHERE url IS NOT NULL AND attempt IS NOT NULL AND fetch_id IS NOT NULL AND attempt >= 1
+"""
+
+# Distinct fetched URLs whose path language is 'fr' (or whose path is empty). The path is taken
+# the way urllib splits a URL: leading controls and spaces dropped, tabs and line breaks removed,
+# ';params' of the last segment left out; URLs with broken brackets in the authority are dropped.
+LANGUAGE_FR_URLS_SQL = r"""
+WITH cleaned AS (
+  SELECT url, regexp_replace(regexp_replace(url, '^[\x00-\x20]+', ''), '[\t\r\n]', '', 'g') AS u
+  FROM (SELECT DISTINCT url FROM fetches WHERE url IS NOT NULL)
+), split AS (
+  SELECT url,
+         regexp_extract(u, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://([^/?#]*))?', 1) AS auth,
+         regexp_replace(regexp_extract(u, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM cleaned
+), segs AS (
+  SELECT url, auth, list_filter(string_split(path, '/'), lambda x: x <> '') AS s FROM split
+)
+SELECT url FROM segs
+WHERE (NOT (contains(auth, '[') OR contains(auth, ']'))
+       OR regexp_matches(auth, '^([^@]*@)?\[(v[0-9A-Fa-f]+\.[^\]]+|[0-9A-Fa-f:.]+)\](:[^\[\]]*)?$'))
+  AND (len(s) = 0
+       OR lower(CASE WHEN s[1] = 'sitemaps' AND len(s) >= 2 THEN s[2] ELSE s[1] END) = 'fr')
+"""

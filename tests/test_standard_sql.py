@@ -1,5 +1,6 @@
 """The standard jobs against their reference SQL, on the samples and the odd sample."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -14,15 +15,30 @@ CASES = [
     ("normalise_postal_codes", standard.normalise_postal_codes_job, standard_sql.NORMALISED_POSTAL_CODES_SQL),
     ("site_crawl_report", standard.site_crawl_report, standard_sql.SITE_OUTCOME_COUNTS_SQL),
     ("domain_filter", standard.domain_filter, standard_sql.SITE_URLS_SQL),
+    ("read_crawl", standard.read_crawl, standard_sql.READ_CRAWL_SQL),
+    ("language_filter", standard.language_filter, standard_sql.LANGUAGE_FR_URLS_SQL),
 ]
 
 
+def norm(value):
+    """Bytes and UTC timestamps in one form, whichever engine returned them."""
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def rows(records):
+    return sorted((tuple(norm(v) for v in r) for r in records), key=repr)
+
+
 def duck(sql, folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["fetches", "sites", "postal_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
-    return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
+    return rows(con.execute(sql).fetchall())
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
@@ -31,5 +47,5 @@ def test_job_matches_reference_sql(spark, data_dir, sample, name, job, sql):
     folder = os.path.join(data_dir, sample)
     if not os.path.isdir(folder):
         pytest.skip(f"no {sample} sample")
-    got = sorted((tuple(r) for r in job(spark, folder).collect()), key=repr)
+    got = rows(job(spark, folder).collect())
     assert got == duck(sql, folder)
