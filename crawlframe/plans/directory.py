@@ -1,9 +1,11 @@
 """The directory pipeline over a stored crawl: sitemaps -> URLs -> result pages -> records.
 
 ``DirectoryPipeline`` evaluates every stage for a table of runs (see
-``crawlframe.plans.runs``). Stages are computed lazily and the ones that are
-reused or iterated are checkpointed, so each page and each sitemap is parsed
-once per pipeline, however many runs read it.
+``crawlframe.plans.runs``). Stages are computed lazily. A stage is written as a table in the shared
+folder when it feeds a loop, holds parsed pages or sitemaps, or is read by
+many later stages, so each page and each sitemap is parsed once per pipeline,
+however many runs read it, and a lost executor never redoes more than a few
+joins; short derivations in between are recomputed rather than written.
 
 Shuffles: the fetch log is aggregated once on narrow columns (url, attempt,
 fetch_id, status); bodies are joined back by URL only for the URLs a stage
@@ -25,7 +27,7 @@ from crawlframe.operators import sitemaps as S
 from crawlframe.operators.pagination import chain_endings, pagination_chains
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.schemas import CONTACT_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, union_all
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, checkpoint_observed, union_all
 from crawlframe.sources import crawl as C
 from crawlframe.sources.postal import normalise_postal_codes, read_postal_codes
 
@@ -87,7 +89,22 @@ class DirectoryPipeline:
         if url_filter is not None:
             log = log.where(url_filter)
         joined = index.join(log, ["url", "fetch_id"])
-        return joined.dropDuplicates(["url"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
+        bodies = joined.dropDuplicates(["url"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
+        if self.parse_partitions is not None:
+            bodies = bodies.repartition(self.parse_partitions, "url")
+        return bodies
+
+    @cached_property
+    def parse_partitions(self) -> int | None:
+        """Partitions to spread body decoding and parsing over, or None to parse where the bodies are read.
+
+        A large log is read in many splits, so parsing (the Python step) already
+        runs in as many tasks. A log that arrives in fewer splits than the
+        session has cores is small by construction; it is spread over the cores
+        first, so that a single split does not become a single parsing task.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return cores if self.log.rdd.getNumPartitions() < cores else None
 
     def pages_for(self, urls: DataFrame | None = None, url_filter: Column | None = None) -> DataFrame:
         """url, decided_attempt, html: decoded bodies (not yet limited by a run's attempts)."""
@@ -104,7 +121,7 @@ class DirectoryPipeline:
     def closure(self) -> DataFrame:
         """site_id, max_retries, url, depth, path, rank for every (site, attempts) pair of the runs."""
         roots = self.runs.select("site_id", "max_retries", "root_url", "domain").distinct()
-        return checkpoint(S.sitemap_closure(self.sitemap_docs, roots))
+        return S.sitemap_closure(self.sitemap_docs, roots)
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -116,16 +133,21 @@ class DirectoryPipeline:
 
     @cached_property
     def distinct_urls(self) -> DataFrame:
-        return checkpoint(D.distinct_urls(self.filtered_entries))
+        return D.distinct_urls(self.filtered_entries)
 
     @cached_property
     def ranked_urls(self) -> DataFrame:
-        return checkpoint(D.rank_urls(self.distinct_urls))
+        return D.rank_urls(self.distinct_urls)
+
+    @cached_property
+    def _discovered_observed(self) -> tuple[DataFrame, dict]:
+        capped = D.cap_urls(self.ranked_urls, self.small_runs)
+        return checkpoint_observed(capped, search_rows=F.count_if(F.col("kind") == "search"))
 
     @cached_property
     def discovered(self) -> DataFrame:
         """run_id, kind, url, rank, sitemap, depth, path, pos under the caps."""
-        return checkpoint(D.cap_urls(self.ranked_urls, self.small_runs))
+        return self._discovered_observed[0]
 
     # -- result pages -----------------------------------------------------
     @cached_property
@@ -157,17 +179,20 @@ class DirectoryPipeline:
         parts = [
             self.next_edges(labels).withColumn("labels_key", F.lit(LABEL_SEP.join(labels))) for labels in self.label_sets
         ]
-        return checkpoint(union_all(parts))
+        return union_all(parts)
 
     @cached_property
-    def seeds(self) -> tuple[DataFrame, int]:
-        """Distinct search seeds of all runs, and how many there are."""
-        return checkpoint_counted(self.discovered.where(F.col("kind") == "search").select("url").distinct())
+    def seeds(self) -> DataFrame:
+        """Distinct search seeds of all runs."""
+        return self.discovered.where(F.col("kind") == "search").select("url").distinct()
 
     @property
     def has_seeds(self) -> bool:
-        """Whether any run has a search seed; without one no result page is parsed at all."""
-        return self.seeds[1] > 0
+        """Whether any run has a search seed (counted while discovery was written).
+
+        Without one, no result page is parsed at all.
+        """
+        return int(self._discovered_observed[1]["search_rows"]) > 0
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -177,7 +202,7 @@ class DirectoryPipeline:
         """labels_key, seed, url, step, decided_attempt for every discovered seed (any run)."""
         if not self.has_seeds:
             return self._empty("url string, seed string, step int, labels_key string, decided_attempt int")
-        seeds = self.seeds[0]
+        seeds = self.seeds
         parts = []
         for labels in self.label_sets:
             key = LABEL_SEP.join(labels)
@@ -227,7 +252,7 @@ class DirectoryPipeline:
         edges = self.edges_all.select("labels_key", F.col("url").alias("last_url"), "next_url")
         joined = cut_seeds.join(runs, "run_id").join(full, ["labels_key", "seed"]).join(edges, ["labels_key", "last_url"], "left")
         ending = F.when(F.col("pages") < F.col("_full_pages"), "missing").otherwise(F.col("ending"))
-        return checkpoint(joined.select("run_id", "seed", "pages", ending.alias("ending"), "last_url", "next_url"))
+        return joined.select("run_id", "seed", "pages", ending.alias("ending"), "last_url", "next_url")
 
     @cached_property
     def listing_links(self) -> DataFrame:
@@ -239,7 +264,7 @@ class DirectoryPipeline:
         site = self.runs.select("run_id", "base_url", "languages", "detail_marker")
         joined = pages.join(paths, "page_url").join(site, "run_id")
         url = P.listing_url(F.col("path"), F.col("base_url"), F.col("languages"), F.col("detail_marker"))
-        return checkpoint(joined.select("run_id", "page_url", url.alias("url")).where(F.col("url").isNotNull()).distinct())
+        return joined.select("run_id", "page_url", url.alias("url")).where(F.col("url").isNotNull()).distinct()
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -275,10 +300,8 @@ class DirectoryPipeline:
     def records(self) -> DataFrame:
         """run_id, source_url and the seven fields, before the postal filter."""
         entity = P.business_entity(F.col("entities"), F.col("entity_types"))
-        return checkpoint(
-            self.keyword_pages.select(
-                "run_id", F.col("url").alias("source_url"), *P.business_record_columns(entity, F.col("domain"))
-            )
+        return self.keyword_pages.select(
+            "run_id", F.col("url").alias("source_url"), *P.business_record_columns(entity, F.col("domain"))
         )
 
     @cached_property

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[int, str] = {}
@@ -61,20 +61,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "crawlframe-out", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``df`` as a Parquet table in the shared folder; return it read back and its row count.
+def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Materialise ``df`` as a Parquet table in the shared folder; return it read back and observed metrics.
 
     Writing cuts the lineage (a lost executor re-reads files instead of redoing
     parsing or iterations), runs the plan exactly once, and gives adaptive
-    execution real file sizes for its join decisions. The rows are counted by
-    an observation during the write, so loops learn whether a step produced
-    anything without running a second job.
+    execution real file sizes for its join decisions. ``metrics`` are aggregate
+    expressions evaluated by an observation during the write (the row count is
+    always included as ``rows``), so callers learn sizes without a second job.
     """
     spark = df.sparkSession
     path = os.path.join(shared_root(spark), "stages", uuid.uuid4().hex)
-    rows = Observation(f"rows-{uuid.uuid4().hex}")
-    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path), int(rows.get["rows"])
+    seen = Observation(f"stage-{uuid.uuid4().hex}")
+    exprs = [F.count(F.lit(1)).alias("rows")] + [expr.alias(name) for name, expr in metrics.items()]
+    df.observe(seen, *exprs).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), dict(seen.get)
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint`` that also returns the number of rows written (counted during the write)."""
+    table, seen = checkpoint_observed(df)
+    return table, int(seen["rows"])
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
