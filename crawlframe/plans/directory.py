@@ -26,6 +26,7 @@ from crawlframe.operators import pages as P
 from crawlframe.operators import sitemaps as S
 from crawlframe.operators.pagination import chain_endings, pagination_chains
 from crawlframe.operators.records import page_keyword_filter, postal_filter
+from crawlframe.plans.crawl_index import CrawlIndex
 from crawlframe.schemas import CONTACT_FIELDS
 from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, checkpoint_observed, union_all
 from crawlframe.sources import crawl as C
@@ -38,12 +39,14 @@ SITE_COLUMNS = ["domain", "base_url", "root_url", "languages", "detail_marker",
 class DirectoryPipeline:
     """All stages of the directory question for a set of runs over one crawl."""
 
-    def __init__(self, log: DataFrame, sites: DataFrame, runs: DataFrame, postal_lines: DataFrame | None = None):
+    def __init__(self, log: DataFrame, sites: DataFrame, runs: DataFrame, postal_lines: DataFrame | None = None,
+                 index: CrawlIndex | None = None):
         self.spark = log.sparkSession
         self.log = log
         self.sites = sites
         self.runs_only = runs
         self.postal_lines = postal_lines
+        self.index = index if index is not None else CrawlIndex(log)
 
     # -- inputs -----------------------------------------------------------
     @cached_property
@@ -61,61 +64,36 @@ class DirectoryPipeline:
         """The runs, broadcast when their count (taken while writing them) is small."""
         return broadcast_if_small(self.runs, known_rows=self._runs_counted[1])
 
-    @cached_property
+    # -- the crawl's own tables (shared by every pipeline over the same index) ----
+    @property
     def decisions(self) -> DataFrame:
-        """url, decided_attempt, status_code, fetch_id: first decisive attempt per URL."""
-        return checkpoint(C.first_decisions(self.log))
+        return self.index.decisions
 
-    @cached_property
+    @property
     def page_index(self) -> DataFrame:
-        """url, decided_attempt, fetch_id of every URL whose deciding record is a 200 with a body."""
-        ok = self.decisions.where(F.col("status_code") == 200).select("url", "decided_attempt", F.col("fetch_id").alias("_ok"))
-        has_body = self.log.where(
-            C.valid_attempts(self.log) & (F.col("status_code") == 200) & (F.length("content") > 0)
-        ).select("url", "fetch_id")
-        index = ok.join(has_body, "url").where(F.col("fetch_id") == F.col("_ok")).drop("_ok").dropDuplicates(["url"])
-        return checkpoint(index)
+        return self.index.page_index
 
     def bodies_for(self, urls: DataFrame | None = None, url_filter: Column | None = None) -> DataFrame:
-        """url, decided_attempt, fetch_id, content_type, content of ok pages, restricted to ``urls``."""
-        index = self.page_index
-        if url_filter is not None:
-            index = index.where(url_filter)
-        if urls is not None:
-            index = index.join(urls.select("url").distinct(), "url")
-        log = self.log.where(C.valid_attempts(self.log) & (F.col("status_code") == 200)).select(
-            "url", "fetch_id", "content_type", "content"
-        )
-        if url_filter is not None:
-            log = log.where(url_filter)
-        joined = index.join(log, ["url", "fetch_id"])
-        bodies = joined.dropDuplicates(["url"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
-        if self.parse_partitions is not None:
-            bodies = bodies.repartition(self.parse_partitions, "url")
-        return bodies
-
-    @cached_property
-    def parse_partitions(self) -> int | None:
-        """Partitions to spread body decoding and parsing over, or None to parse where the bodies are read.
-
-        A large log is read in many splits, so parsing (the Python step) already
-        runs in as many tasks. A log that arrives in fewer splits than the
-        session has cores is small by construction; it is spread over the cores
-        first, so that a single split does not become a single parsing task.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return cores if self.log.rdd.getNumPartitions() < cores else None
+        return self.index.bodies_for(urls, url_filter)
 
     def pages_for(self, urls: DataFrame | None = None, url_filter: Column | None = None) -> DataFrame:
-        """url, decided_attempt, html: decoded bodies (not yet limited by a run's attempts)."""
-        return self.bodies_for(urls, url_filter).select(
-            "url", "decided_attempt", C.decoded(F.col("content")).alias("html")
-        )
+        return self.index.pages_for(urls, url_filter)
 
-    # -- sitemaps ---------------------------------------------------------
-    @cached_property
+    @property
     def sitemap_docs(self) -> DataFrame:
-        return S.sitemap_documents(self.bodies_for(url_filter=S.sitemap_like(F.col("url"))))
+        return self.index.sitemap_docs
+
+    @property
+    def search_facts(self) -> DataFrame:
+        return self.index.search_facts
+
+    @property
+    def all_page_facts(self) -> DataFrame:
+        return self.index.all_page_facts
+
+    @property
+    def all_summaries(self) -> DataFrame:
+        return self.index.all_summaries
 
     @cached_property
     def closure(self) -> DataFrame:
@@ -150,15 +128,6 @@ class DirectoryPipeline:
         return self._discovered_observed[0]
 
     # -- result pages -----------------------------------------------------
-    @cached_property
-    def search_facts(self) -> DataFrame:
-        """url, decided_attempt, links, link_paths of every ok page whose path mentions 'search'."""
-        is_search = F.lower(U.path(F.col("url"))).contains("search")
-        pages = P.with_facts(self.pages_for(url_filter=is_search))
-        return checkpoint(
-            pages.select("url", "decided_attempt", F.col("f.links").alias("links"), P.link_paths(F.col("f")).alias("link_paths"))
-        )
-
     @cached_property
     def label_sets(self) -> list[list[str]]:
         """Distinct next-page label sets of the runs' sites (a site setting, read from the site table)."""
@@ -332,13 +301,3 @@ class DirectoryPipeline:
 
     def answer(self) -> DataFrame:
         return self.kept_records.select("run_id", "source_url", *CONTACT_FIELDS)
-
-    # -- whole-crawl page views --------------------------------------------
-    @cached_property
-    def all_page_facts(self) -> DataFrame:
-        """url, decided_attempt, html, f for every ok page with a body (any attempt)."""
-        return checkpoint(P.with_facts(self.pages_for()))
-
-    @cached_property
-    def all_summaries(self) -> DataFrame:
-        return checkpoint(P.summarise_pages(self.all_page_facts))

@@ -20,6 +20,7 @@ from crawlframe.operators import sitemaps as S
 from crawlframe.operators import url_filters as UF
 from crawlframe.operators.records import order_records, page_keyword_filter, postal_filter
 from crawlframe.plans import reports as R
+from crawlframe.plans.crawl_index import CrawlIndex
 from crawlframe.plans.directory import DirectoryPipeline
 from crawlframe.plans.runs import DirectoryQuery, query_runs, saved_search_runs, site_runs
 from crawlframe.schemas import CONTACT_FIELDS, RECORD_FIELDS
@@ -56,15 +57,33 @@ def _site_value(spark, location, column: str, site_id: int = STANDARD.site_id):
     return row[0]
 
 
+_INDEXES: dict[tuple, CrawlIndex] = {}
+
+
+def crawl_index(spark: SparkSession, location: str) -> CrawlIndex:
+    """The ``CrawlIndex`` of the crawl stored in ``location``, shared by every job of this application.
+
+    Outcomes, sitemaps and parsed pages depend on the fetch log alone, so jobs
+    over the same crawl reuse them instead of parsing again. The index is keyed
+    by the log's file list: a folder that gains or loses files gets a new one
+    (files are never rewritten in place).
+    """
+    log = _log(spark, location)
+    key = (spark.sparkContext.applicationId, location, tuple(sorted(log.inputFiles())))
+    if key not in _INDEXES:
+        _INDEXES[key] = CrawlIndex(log)
+    return _INDEXES[key]
+
+
 def pipeline(spark: SparkSession, location: str, query: DirectoryQuery = STANDARD) -> DirectoryPipeline:
     return DirectoryPipeline(
-        _log(spark, location), T.read_sites(spark, location), query_runs(spark, [query]), T.read_postal_lines(spark, location)
+        _log(spark, location), T.read_sites(spark, location), query_runs(spark, [query]), T.read_postal_lines(spark, location),
+        index=crawl_index(spark, location),
     )
 
 
 def _bodies(spark, location) -> DataFrame:
-    log = _log(spark, location)
-    return C.ok_bodies(log, C.first_decisions(log))
+    return crawl_index(spark, location).bodies_for()
 
 
 def _string_array(values) -> "F.Column":
@@ -136,7 +155,7 @@ def normalise_postal_codes_job(spark: SparkSession, location: str) -> DataFrame:
 # -- sitemaps ----------------------------------------------------------------
 
 def _parsed_sitemaps(spark, location) -> DataFrame:
-    docs = S.sitemap_documents(_bodies(spark, location).where(S.sitemap_like(F.col("url"))))
+    docs = crawl_index(spark, location).sitemap_docs
     return docs.where((F.col("decided_attempt") <= ATTEMPTS) & F.col("error").isNull())
 
 
@@ -171,8 +190,7 @@ def sitemap_closure(spark: SparkSession, location: str) -> DataFrame:
 
 def sitemap_errors(spark: SparkSession, location: str) -> DataFrame:
     """Reached sitemaps of every site that give no index or URL set, with the reason; written as quarantine."""
-    sites = T.read_sites(spark, location)
-    p = DirectoryPipeline(_log(spark, location), sites, site_runs(sites), T.read_postal_lines(spark, location))
+    p = directory_pipeline(spark, location)
     reached = p.closure.select("site_id", "url")
     decided = p.decisions.select("url", "decided_attempt", "status_code", F.lit(True).alias("_logged"))
     docs = p.sitemap_docs.select("url", "error", "kind")
@@ -386,7 +404,8 @@ def extract_businesses(spark: SparkSession, location: str) -> DataFrame:
 # -- the whole question ------------------------------------------------------
 
 def answer_query(log: DataFrame, sites: DataFrame, postal_lines: DataFrame, query: DirectoryQuery = STANDARD,
-                 export_path: str | None = None, report_path: str | None = None) -> DataFrame:
+                 export_path: str | None = None, report_path: str | None = None,
+                 index: CrawlIndex | None = None) -> DataFrame:
     """The directory answer for one query over crawl tables, ordered by source_url.
 
     Fails before any work when the query's postal list holds no code. Writes
@@ -397,7 +416,7 @@ def answer_query(log: DataFrame, sites: DataFrame, postal_lines: DataFrame, quer
     if query.postal_list_id is not None:
         if read_postal_codes(postal_lines.where(F.col("list_id") == query.postal_list_id)).isEmpty():
             raise EmptyPostalList(f"postal list {query.postal_list_id} holds no postal code")
-    p = DirectoryPipeline(log, sites, query_runs(spark, [query]), postal_lines)
+    p = DirectoryPipeline(log, sites, query_runs(spark, [query]), postal_lines, index=index)
     records = checkpoint(_single(p.answer()))
     export_csv(records, export_path or work_path(spark, "find_businesses_csv"))
     _single(R.crawl_report(p)).write.mode("overwrite").parquet(report_path or work_path(spark, "crawl_report"))
@@ -408,7 +427,8 @@ def find_businesses(spark: SparkSession, location: str, query: DirectoryQuery =
                     export_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """``answer_query`` over the crawl tables stored in ``location``."""
     return answer_query(T.read_fetches(spark, location), T.read_sites(spark, location),
-                        T.read_postal_lines(spark, location), query, export_path, report_path)
+                        T.read_postal_lines(spark, location), query, export_path, report_path,
+                        index=crawl_index(spark, location))
 
 
 def find_businesses_job(spark: SparkSession, location: str) -> DataFrame:
@@ -448,7 +468,8 @@ def field_source_mix(spark: SparkSession, location: str) -> DataFrame:
 def directory_pipeline(spark: SparkSession, location: str) -> DirectoryPipeline:
     """Every site's whole directory: no keyword, any language, no postal filter, no caps."""
     sites = T.read_sites(spark, location)
-    return DirectoryPipeline(_log(spark, location), sites, site_runs(sites), T.read_postal_lines(spark, location))
+    return DirectoryPipeline(_log(spark, location), sites, site_runs(sites), T.read_postal_lines(spark, location),
+                             index=crawl_index(spark, location))
 
 
 def directory_dump(spark: SparkSession, location: str, output_path: str | None = None) -> DataFrame:
@@ -531,7 +552,8 @@ def saved_search_pipeline(spark: SparkSession, location: str) -> tuple[Directory
     quarantine = runs.join(ok.select("run_id"), "run_id", "left_anti").select(
         F.col("run_id").alias("search_id"), F.lit("no_postal_codes").alias("reason")
     )
-    return DirectoryPipeline(_log(spark, location), T.read_sites(spark, location), ok, lines), quarantine
+    pipe = DirectoryPipeline(_log(spark, location), T.read_sites(spark, location), ok, lines, index=crawl_index(spark, location))
+    return pipe, quarantine
 
 
 def run_saved_searches(spark: SparkSession, location: str, output_path: str | None = None) -> DataFrame:
