@@ -32,36 +32,28 @@ class CrawlIndex:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        """url, decided_attempt, status_code, fetch_id: first decisive attempt per URL."""
+        """url, decided_attempt, status_code, fetch_id, has_body: first decisive attempt per URL.
+
+        One aggregation over the narrow columns of the whole log, written once.
+        """
         return checkpoint(C.first_decisions(self.log))
 
     @cached_property
     def page_index(self) -> DataFrame:
         """url, decided_attempt, fetch_id of every URL whose deciding record is a 200 with a body."""
-        ok = self.decisions.where(F.col("status_code") == 200).select("url", "decided_attempt", F.col("fetch_id").alias("_ok"))
-        has_body = self.log.where(
-            C.valid_attempts(self.log) & (F.col("status_code") == 200) & (F.length("content") > 0)
-        ).select("url", "fetch_id")
-        index = ok.join(has_body, "url").where(F.col("fetch_id") == F.col("_ok")).drop("_ok").dropDuplicates(["url"])
-        return checkpoint(index)
+        ok = self.decisions.where((F.col("status_code") == 200) & F.col("has_body"))
+        return ok.select("url", "decided_attempt", "fetch_id")
 
     def bodies_for(self, urls: DataFrame | None = None, url_filter: Column | None = None) -> DataFrame:
         """url, decided_attempt, fetch_id, content_type, content of ok pages, restricted to ``urls``."""
-        index = self.page_index
-        if url_filter is not None:
-            index = index.where(url_filter)
-        if urls is not None:
-            index = index.join(urls.select("url").distinct(), "url")
-        log = self.log.where(C.valid_attempts(self.log) & (F.col("status_code") == 200)).select(
-            "url", "fetch_id", "content_type", "content"
-        )
+        wanted = self.decisions
+        log = self.log
         if url_filter is not None:
+            wanted = wanted.where(url_filter)
             log = log.where(url_filter)
-        joined = index.join(log, ["url", "fetch_id"])
-        bodies = joined.dropDuplicates(["url"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
-        if self.parse_partitions is not None:
-            bodies = bodies.repartition(self.parse_partitions, "url")
-        return bodies
+        if urls is not None:
+            wanted = wanted.join(urls.select("url").distinct(), "url")
+        return C.ok_bodies(log, wanted, self.parse_partitions)
 
     @cached_property
     def parse_partitions(self) -> int | None:

@@ -47,21 +47,29 @@ def quarantined_attempts(log: DataFrame) -> DataFrame:
 def first_decisions(log: DataFrame) -> DataFrame:
     """Per URL: the first decisive attempt (status 200 or 404) and its record, or nulls.
 
-    Columns: url, decided_attempt, status_code, fetch_id. One row per URL of the log.
+    Columns: url, decided_attempt, status_code, fetch_id, has_body (the deciding
+    record's body is non-empty). One row per URL of the log. The body column is
+    read once here, only for its length; bodies themselves are joined back later
+    for the URLs a job needs.
     """
     heads = (
         log.where(valid_attempts(log))
         .groupBy("url", "attempt")
-        .agg(F.min(F.struct("fetch_id", "status_code")).alias("head"))
+        .agg(F.min(F.struct("fetch_id", "status_code", (F.length("content") > 0).alias("has_body"))).alias("head"))
     )
     decisive = F.col("head.status_code").isin(*DECISIVE)
-    return heads.groupBy("url").agg(
-        F.min(F.when(decisive, F.struct(F.col("attempt"), F.col("head.status_code").alias("status_code"), F.col("head.fetch_id").alias("fetch_id")))).alias("d")
-    ).select(
+    decision = F.struct(
+        F.col("attempt"),
+        F.col("head.status_code").alias("status_code"),
+        F.col("head.fetch_id").alias("fetch_id"),
+        F.coalesce(F.col("head.has_body"), F.lit(False)).alias("has_body"),
+    )
+    return heads.groupBy("url").agg(F.min(F.when(decisive, decision)).alias("d")).select(
         "url",
         F.col("d.attempt").alias("decided_attempt"),
         F.col("d.status_code").alias("status_code"),
         F.col("d.fetch_id").alias("fetch_id"),
+        F.col("d.has_body").alias("has_body"),
     )
 
 
@@ -85,19 +93,26 @@ def resolve_responses(log: DataFrame, max_retries: int = 3) -> DataFrame:
     )
 
 
-def ok_bodies(log: DataFrame, decisions: DataFrame) -> DataFrame:
+def ok_bodies(log: DataFrame, decisions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Bodies of URLs whose first decisive attempt is a 200 with a non-empty body.
 
-    Columns: url, decided_attempt, fetch_id, content_type, content. The number of
-    attempts a query allows is applied later through ``decided_attempt``.
+    ``decisions`` is ``first_decisions`` of the log, or any subset of its rows
+    (to fetch only the bodies a job needs). Columns: url, decided_attempt,
+    fetch_id, content_type, content. The number of attempts a query allows is
+    applied later through ``decided_attempt``. ``partitions`` spreads the
+    bodies over that many tasks by (url, fetch_id), which the removal of
+    redelivered copies then reuses without a second shuffle.
     """
-    ok = decisions.where(F.col("status_code") == 200).select("url", "decided_attempt", F.col("fetch_id").alias("ok_fetch_id"))
-    bodies = log.where(valid_attempts(log) & (F.col("status_code") == 200) & (F.length("content") > 0)).select(
+    ok = decisions.where((F.col("status_code") == 200) & F.col("has_body")).select("url", "decided_attempt", "fetch_id")
+    bodies = log.where(valid_attempts(log) & (F.col("status_code") == 200)).select(
         "url", "fetch_id", "content_type", "content"
     )
-    joined = ok.join(bodies, "url").where(F.col("fetch_id") == F.col("ok_fetch_id"))
-    # Redelivered copies of the deciding record are identical; keep one.
-    return joined.dropDuplicates(["url"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
+    joined = ok.join(bodies, ["url", "fetch_id"])
+    if partitions is not None:
+        joined = joined.repartition(partitions, "url", "fetch_id")
+    # Redelivered copies of the deciding record are identical; keep one. A url has one
+    # deciding fetch_id, so deduplicating on the join keys needs no shuffle of its own.
+    return joined.dropDuplicates(["url", "fetch_id"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
 
 
 def decoded(content: Column) -> Column:
