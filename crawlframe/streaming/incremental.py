@@ -22,7 +22,7 @@ from crawlframe.operators import pages as P
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.operators.url_filters import detail_url_filter
 from crawlframe.schemas import RECORD_FIELDS
-from crawlframe.session import checkpoint, read_or_create
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, read_or_create
 from crawlframe.sources.crawl import DECISIVE, decoded
 
 BUCKETS = 64
@@ -32,14 +32,15 @@ class IncrementalBusinessTable:
     """The records of one query's detail pages, merged batch by batch.
 
     ``site`` is a dict with domain, detail_marker and entity_types; ``codes``
-    the normalised postal codes (empty means no postal filter).
+    a one-column (``code``) table of the normalised postal codes, stored in the
+    table's folder once; no codes means no postal filter.
     """
 
-    def __init__(self, root: str, keyword: str, site: dict, codes: list[str], max_retries: int = 3):
+    def __init__(self, root: str, keyword: str, site: dict, codes: DataFrame, max_retries: int = 3):
         self.root = root
         self.keyword = (keyword or "").lower()
         self.site = site
-        self.codes = codes
+        self.codes_table, self.code_count = checkpoint_counted(codes.select(F.lit(0).cast("long").alias("run_id"), "code"))
         self.max_retries = max_retries
         self.heads_path = os.path.join(root, "attempt_heads")
         self.bodies_path = os.path.join(root, "bodies")
@@ -107,8 +108,8 @@ class IncrementalBusinessTable:
             F.lit(0).cast("long").alias("run_id"), F.col("url").alias("source_url"),
             *P.business_record_columns(entity, F.lit(self.site["domain"])),
         )
-        codes = spark.createDataFrame([(0, c) for c in self.codes], "run_id long, code string")
-        return postal_filter(records, F.broadcast(codes)).select(*RECORD_FIELDS)
+        codes = broadcast_if_small(self.codes_table, known_rows=self.code_count)
+        return postal_filter(records, codes).select(*RECORD_FIELDS)
 
     def _merge(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         bucket = (F.pmod(F.xxhash64("source_url"), F.lit(BUCKETS))).cast("int")

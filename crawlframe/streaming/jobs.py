@@ -42,7 +42,7 @@ def stream_crawl_report(spark: SparkSession, location: str, root: str | None = N
 def _standard_table(spark: SparkSession, location: str, root: str) -> IncrementalBusinessTable:
     site = T.read_sites(spark, location).where(F.col("site_id") == STANDARD.site_id).first()
     lines = T.read_postal_lines(spark, location).where(F.col("list_id") == STANDARD.postal_list_id)
-    codes = [r.code for r in normalise_postal_codes(read_postal_codes(lines)).collect()]
+    codes = normalise_postal_codes(read_postal_codes(lines)).select("code")
     profile = {"domain": site.domain, "detail_marker": site.detail_marker, "entity_types": list(site.entity_types)}
     return IncrementalBusinessTable(root, STANDARD.keyword, profile, codes, STANDARD.max_retries)
 
