@@ -130,6 +130,24 @@ def site_crawl_report(spark: SparkSession, location: str) -> DataFrame:
     return per_site.groupBy("site_id", "outcome").agg(F.count(F.lit(1)).cast("long").alias("urls"))
 
 
+def site_retry_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Per site, how many distinct URLs were decided at the first, second, third or a later attempt, or never.
+
+    ``attempts`` is '1', '2', '3', '4+' or 'never' (no 200 or 404 in any attempt). It
+    shows how much a site's answers depend on the retry budget: URLs in '4+'
+    are lost at three attempts, 'never' at any budget.
+    """
+    decisions = C.first_decisions(_log(spark, location))
+    bucket = (
+        F.when(F.col("decided_attempt").isNull(), "never")
+        .when(F.col("decided_attempt") >= 4, "4+")
+        .otherwise(F.col("decided_attempt").cast("string"))
+    )
+    sites = broadcast_if_small(T.read_sites(spark, location))
+    per_site = C.url_sites(decisions.select("url", bucket.alias("attempts")), sites)
+    return per_site.groupBy("site_id", "attempts").agg(F.count(F.lit(1)).cast("long").alias("urls"))
+
+
 def approx_distinct_urls_per_site(spark: SparkSession, location: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct URLs per site (relative error about 1%)."""
     log = _log(spark, location).select("url").where(F.col("url").isNotNull())

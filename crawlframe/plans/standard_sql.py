@@ -105,3 +105,22 @@ WHERE (NOT (contains(auth, '[') OR contains(auth, ']'))
   AND (len(s) = 0
        OR lower(CASE WHEN s[1] = 'sitemaps' AND len(s) >= 2 THEN s[2] ELSE s[1] END) = 'fr')
 """
+
+SITE_RETRY_PROFILE_SQL = """
+WITH numbered AS (
+  SELECT url, attempt, status_code,
+         row_number() OVER (PARTITION BY url, attempt ORDER BY fetch_id) AS rn
+  FROM fetches
+  WHERE url IS NOT NULL AND fetch_id IS NOT NULL AND attempt >= 1
+), firsts AS (
+  SELECT url, min(attempt) FILTER (WHERE status_code IN (200, 404)) AS a
+  FROM numbered WHERE rn = 1 GROUP BY url
+), buckets AS (
+  SELECT url, CASE WHEN a IS NULL THEN 'never' WHEN a >= 4 THEN '4+' ELSE CAST(a AS VARCHAR) END AS attempts
+  FROM firsts
+),
+""" + _HOSTS.strip() + """
+SELECT o.site_id, b.attempts, count(*)::BIGINT AS urls
+FROM owned o JOIN buckets b ON b.url = o.url
+GROUP BY o.site_id, b.attempts
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("site_crawl_report", standard.site_crawl_report, standard_sql.SITE_OUTCOME_COUNTS_SQL),
     ("domain_filter", standard.domain_filter, standard_sql.SITE_URLS_SQL),
     ("read_crawl", standard.read_crawl, standard_sql.READ_CRAWL_SQL),
+    ("site_retry_profile", standard.site_retry_profile, standard_sql.SITE_RETRY_PROFILE_SQL),
     ("language_filter", standard.language_filter, standard_sql.LANGUAGE_FR_URLS_SQL),
 ]
 
