@@ -20,7 +20,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions import urls as U
 from crawlframe.operators import discovery as D
 from crawlframe.operators import pages as P
 from crawlframe.operators import sitemaps as S

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions import urls as U
-from crawlframe.operators import discovery as D
 from crawlframe.operators import pages as P
 from crawlframe.operators import sitemaps as S
 from crawlframe.operators import url_filters as UF

@@ -2,10 +2,8 @@
 
 import gzip
 
-from pyspark.sql import functions as F
 
 from crawlframe.functions.sitemap_xml import inflate, parse_sitemap
-from crawlframe.operators import discovery as D
 from crawlframe.operators import sitemaps as S
 from crawlframe.plans.directory import DirectoryPipeline
 from crawlframe.plans.runs import DirectoryQuery, query_runs
