@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import sitemap_xml as X
 from crawlframe.functions import urls as U
 from crawlframe.operators.url_filters import domain_filter, route_sitemap, sitemap_follow_filter
-from crawlframe.session import checkpoint, checkpoint_counted, union_all
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, union_all
 
 
 def sitemap_like(url):
@@ -100,33 +100,36 @@ def sitemap_closure(docs: DataFrame, roots: DataFrame) -> DataFrame:
     start = roots.where(domain_filter(F.col("root_url"), F.col("domain"))).select(
         *key, "root_url", "domain", F.col("root_url").alias("url"), F.lit(0).alias("depth"), F.array().cast("array<int>").alias("path")
     )
-    edges = sitemap_children(docs.where(F.col("kind") == "sitemapindex")).join(
-        docs.select(F.col("url").alias("parent"), "decided_attempt"), "parent"
+    # Index edges carry the attempt that decided their parent, so a run's retry budget filters them directly.
+    edges = docs.where(F.col("kind") == "sitemapindex").select(
+        F.col("url").alias("parent"), "decided_attempt", F.posexplode("locs").alias("pos", "child")
     )
-    frontier = checkpoint(start)
+    frontier, width = checkpoint_counted(start)
     levels = [frontier]
+    seen = width
     depth = 0
-    while True:
-        # Everything reached so far is the union of the level tables (files, never rewritten).
-        reached = union_all(levels)
+    while width > 0:
+        # Everything reached so far is the union of the level tables (files, never rewritten);
+        # both it and the frontier are broadcast when their counts, taken while writing, are small.
+        reached = broadcast_if_small(union_all(levels).select(*key, "url"), known_rows=seen)
         step = (
-            frontier.join(edges, frontier["url"] == edges["parent"])
+            broadcast_if_small(frontier, known_rows=width)
+            .join(edges, F.col("url") == F.col("parent"))
             .where((F.col("decided_attempt") <= F.col("max_retries")) & sitemap_follow_filter(F.col("child"), F.col("root_url")))
             .where(domain_filter(F.col("child"), F.col("domain")))
             .select(*key, "root_url", "domain", F.col("child").alias("url"), F.concat("path", F.array("pos")).alias("path"))
         )
         fresh = (
-            step.join(reached.select(*key, "url"), [*key, "url"], "left_anti")
+            step.join(reached, [*key, "url"], "left_anti")
             .groupBy(*key, "root_url", "domain", "url")
             .agg(F.min("path").alias("path"))
             .withColumn("depth", F.lit(depth + 1))
             .select(*key, "root_url", "domain", "url", "depth", "path")
         )
-        fresh, added = checkpoint_counted(fresh)
-        if added == 0:
-            break
-        levels.append(fresh)
-        frontier = fresh
+        frontier, width = checkpoint_counted(fresh)
+        if width > 0:
+            levels.append(frontier)
+            seen += width
         depth += 1
     reached = union_all(levels)
     w = Window.partitionBy(*key).orderBy("depth", "path")
