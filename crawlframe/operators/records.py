@@ -18,13 +18,19 @@ def page_keyword_filter(html_col, keyword_col):
 def postal_filter(records: DataFrame, run_codes: DataFrame) -> DataFrame:
     """Keep records whose white-space-free zipcode is one of their run's codes.
 
-    ``records`` has run_id and zipcode; ``run_codes`` is run_id, code. A run
-    with no code at all keeps every record. Kept rows are unchanged.
+    ``records`` has run_id and zipcode; ``run_codes`` is run_id, code with each
+    pair once. A run with no code at all keeps every record. Kept rows are
+    unchanged. The records are read in one pass: two left joins mark whether a
+    run filters at all and whether the zipcode is one of its codes.
     """
-    normalised = records.withColumn("_zip", remove_whitespace(F.col("zipcode")))
-    matched = normalised.join(run_codes.withColumnRenamed("code", "_zip"), ["run_id", "_zip"], "left_semi")
-    unfiltered = normalised.join(run_codes.select("run_id").distinct(), "run_id", "left_anti")
-    return matched.unionByName(unfiltered).drop("_zip")
+    filtering = run_codes.select("run_id").distinct().withColumn("_filters", F.lit(True))
+    hits = run_codes.select("run_id", F.col("code").alias("_zip"), F.lit(True).alias("_hit"))
+    marked = (
+        records.withColumn("_zip", remove_whitespace(F.col("zipcode")))
+        .join(filtering, "run_id", "left")
+        .join(hits, ["run_id", "_zip"], "left")
+    )
+    return marked.where(F.col("_filters").isNull() | F.col("_hit").isNotNull()).drop("_zip", "_filters", "_hit")
 
 
 def export_rows(records: DataFrame) -> DataFrame:
