@@ -87,12 +87,11 @@ class CrawlIndex:
             pages.select("url", "decided_attempt", F.col("f.links").alias("links"), P.link_paths(F.col("f")).alias("link_paths"))
         )
 
-    @cached_property
-    def all_page_facts(self) -> DataFrame:
-        """url, decided_attempt, html, f for every ok page with a body (any attempt)."""
-        return checkpoint(P.with_facts(self.pages_for()))
-
     @cached_property
     def all_summaries(self) -> DataFrame:
-        """Site-independent extraction of every ok page (see ``operators.pages.summarise_pages``)."""
-        return checkpoint(P.summarise_pages(self.all_page_facts))
+        """Site-independent extraction of every ok page (see ``operators.pages.summarise_pages``).
+
+        Pages are parsed and summarised in one pass and only the summary is
+        written; the raw page facts are never stored.
+        """
+        return checkpoint(P.summarise_pages(P.with_facts(self.pages_for())))

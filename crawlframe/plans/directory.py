@@ -86,10 +86,6 @@ class DirectoryPipeline:
     def search_facts(self) -> DataFrame:
         return self.index.search_facts
 
-    @property
-    def all_page_facts(self) -> DataFrame:
-        return self.index.all_page_facts
-
     @property
     def all_summaries(self) -> DataFrame:
         return self.index.all_summaries

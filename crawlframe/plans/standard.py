@@ -316,12 +316,9 @@ def unvisited_urls(spark: SparkSession, location: str) -> DataFrame:
 
 # -- pages of the whole crawl ------------------------------------------------
 
-def _all_pages(spark, location) -> DirectoryPipeline:
-    return pipeline(spark, location)
-
-
-def _standard_facts(p: DirectoryPipeline) -> DataFrame:
-    return p.all_page_facts.where(F.col("decided_attempt") <= ATTEMPTS)
+def _standard_summaries(spark, location) -> DataFrame:
+    """Every page's site-independent extraction, for pages ok within the standard attempts."""
+    return crawl_index(spark, location).all_summaries.where(F.col("decided_attempt") <= ATTEMPTS)
 
 
 def page_keyword_filter_job(spark: SparkSession, location: str) -> DataFrame:
@@ -330,15 +327,13 @@ def page_keyword_filter_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def jsonld_entities(spark: SparkSession, location: str) -> DataFrame:
-    p = _all_pages(spark, location)
-    summaries = p.all_summaries.where(F.col("decided_attempt") <= ATTEMPTS)
+    summaries = _standard_summaries(spark, location)
     return summaries.select("url", F.explode("entities").alias("e")).select("url", "e.ordinal", "e.types")
 
 
 def _entities_of_site(spark, location) -> DataFrame:
-    p = _all_pages(spark, location)
     accepted = _string_array(_site_value(spark, location, "entity_types"))
-    summaries = p.all_summaries.where(F.col("decided_attempt") <= ATTEMPTS)
+    summaries = _standard_summaries(spark, location)
     return summaries.select("url", P.business_entity(F.col("entities"), accepted).alias("e")).where(F.col("e").isNotNull())
 
 
@@ -351,33 +346,32 @@ def entity_fields(spark: SparkSession, location: str) -> DataFrame:
 
 
 def page_names(spark: SparkSession, location: str) -> DataFrame:
-    facts = _standard_facts(_all_pages(spark, location))
-    return facts.select("url", P.page_name(F.col("f")).alias("name")).where(F.col("name").isNotNull())
+    pages = _standard_summaries(spark, location)
+    return pages.select("url", F.col("h_name").alias("name")).where(F.col("name").isNotNull())
 
 
 def page_addresses(spark: SparkSession, location: str) -> DataFrame:
-    facts = _standard_facts(_all_pages(spark, location))
-    address = P.page_address(F.col("f"))
-    return facts.select(
-        "url", address.alias("address"), P.address_zipcode(address).alias("zipcode"), P.address_city(address).alias("city")
+    pages = _standard_summaries(spark, location)
+    return pages.select(
+        "url", F.col("h_address").alias("address"), F.col("h_zipcode").alias("zipcode"), F.col("h_city").alias("city")
     ).where(F.col("address").isNotNull())
 
 
 def page_phones(spark: SparkSession, location: str) -> DataFrame:
-    facts = _standard_facts(_all_pages(spark, location))
-    return facts.select("url", P.page_phone(F.col("f")).alias("phone")).where(F.col("phone").isNotNull())
+    pages = _standard_summaries(spark, location)
+    return pages.select("url", F.col("h_phone").alias("phone")).where(F.col("phone").isNotNull())
 
 
 def page_emails(spark: SparkSession, location: str) -> DataFrame:
-    facts = _standard_facts(_all_pages(spark, location))
-    return facts.select("url", P.page_email(F.col("f")).alias("email")).where(F.col("email").isNotNull())
+    pages = _standard_summaries(spark, location)
+    return pages.select("url", F.col("h_email").alias("email")).where(F.col("email").isNotNull())
 
 
 def page_websites(spark: SparkSession, location: str) -> DataFrame:
-    facts = _standard_facts(_all_pages(spark, location))
+    pages = _standard_summaries(spark, location)
     domain = _site_value(spark, location, "domain")
-    site = P.page_website(P.website_link(F.col("f")), P.http_hrefs(F.col("f")), F.lit(domain))
-    return facts.select("url", site.alias("website")).where(F.col("website").isNotNull())
+    site = P.page_website(F.col("h_site_link"), F.col("h_http_hrefs"), F.lit(domain))
+    return pages.select("url", site.alias("website")).where(F.col("website").isNotNull())
 
 
 def _site_records(spark, location, summaries: DataFrame) -> DataFrame:
@@ -388,8 +382,7 @@ def _site_records(spark, location, summaries: DataFrame) -> DataFrame:
 
 
 def business_records(spark: SparkSession, location: str) -> DataFrame:
-    summaries = _all_pages(spark, location).all_summaries.where(F.col("decided_attempt") <= ATTEMPTS)
-    return _site_records(spark, location, summaries)
+    return _site_records(spark, location, _standard_summaries(spark, location))
 
 
 def _standard_codes(spark, location) -> DataFrame:
@@ -398,19 +391,16 @@ def _standard_codes(spark, location) -> DataFrame:
 
 
 def postal_filter_job(spark: SparkSession, location: str) -> DataFrame:
-    summaries = _all_pages(spark, location).all_summaries.where(
-        (F.col("decided_attempt") <= ATTEMPTS) & page_keyword_filter(F.col("html"), F.lit(STANDARD.keyword))
-    )
+    summaries = _standard_summaries(spark, location).where(page_keyword_filter(F.col("html"), F.lit(STANDARD.keyword)))
     records = _site_records(spark, location, summaries).withColumn("run_id", F.lit(0).cast("long"))
     return postal_filter(records, broadcast_if_small(_standard_codes(spark, location))).select(*RECORD_FIELDS)
 
 
 def extract_businesses(spark: SparkSession, location: str) -> DataFrame:
     """Records of the crawl's detail pages for the standard keyword and postal list, without discovery."""
-    p = _all_pages(spark, location)
     marker = _site_value(spark, location, "detail_marker")
     detail = UF.detail_url_filter(F.col("url"), STANDARD.keyword, marker)
-    pages = p.pages_for(url_filter=detail).where(F.col("decided_attempt") <= ATTEMPTS)
+    pages = crawl_index(spark, location).pages_for(url_filter=detail).where(F.col("decided_attempt") <= ATTEMPTS)
     pages = pages.where(page_keyword_filter(F.col("html"), F.lit(STANDARD.keyword)))
     summaries = P.summarise_pages(P.with_facts(pages))
     records = _site_records(spark, location, summaries).withColumn("run_id", F.lit(0).cast("long"))
