@@ -225,6 +225,42 @@ def sitemap_errors(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
+def site_profile_check(spark: SparkSession, location: str) -> DataFrame:
+    """Per site, whether its root sitemap can start a discovery, and if not, why.
+
+    root_on_domain: the root URL passes the site's own domain test.
+    root_outcome: 'ok', 'not_found' or 'failed' within three attempts, or
+    'never_fetched'. root_kind: for an ok root, 'sitemapindex', 'urlset',
+    'other', 'malformed' or 'gzip' (bad compressed data), or 'not_sitemap'
+    when it is not read as a sitemap (its path ends in neither '.xml' nor
+    '.gz', or its body is empty); null otherwise. usable: all
+    three allow a discovery to start. A broken site row shows up here before
+    its runs silently find nothing.
+    """
+    sites = T.read_sites(spark, location).select("site_id", "domain", "root_url")
+    index = crawl_index(spark, location)
+    decided = index.decisions.select(
+        F.col("url").alias("root_url"), "decided_attempt", "status_code", F.lit(True).alias("_logged")
+    )
+    docs = index.sitemap_docs.select(F.col("url").alias("root_url"), "error", "kind")
+    joined = broadcast_if_small(sites).join(decided, "root_url", "left").join(docs, "root_url", "left")
+    outcome = F.when(F.col("_logged").isNull(), "never_fetched").otherwise(
+        C.outcome_under(F.col("decided_attempt"), F.col("status_code"), F.lit(ATTEMPTS))
+    )
+    kind = F.when(
+        outcome == "ok",
+        F.when(F.col("error").isNotNull(), F.col("error")).otherwise(F.coalesce(F.col("kind"), F.lit("not_sitemap"))),
+    )
+    on_domain = F.coalesce(UF.domain_filter(F.col("root_url"), F.col("domain")), F.lit(False))
+    return joined.select(
+        "site_id",
+        on_domain.alias("root_on_domain"),
+        outcome.alias("root_outcome"),
+        kind.alias("root_kind"),
+        (on_domain & (outcome == "ok") & F.coalesce(kind.isin("sitemapindex", "urlset"), F.lit(False))).alias("usable"),
+    )
+
+
 # -- URL predicates ----------------------------------------------------------
 
 def _fetched_urls(spark, location) -> DataFrame:
