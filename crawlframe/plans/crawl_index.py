@@ -76,6 +76,7 @@ class CrawlIndex:
     # -- sitemaps ---------------------------------------------------------
     @cached_property
     def sitemap_docs(self) -> DataFrame:
+        """Every ok body whose path ends in '.xml' or '.gz', inflated and parsed once (see ``sitemap_documents``)."""
         return S.sitemap_documents(self.bodies_for(url_filter=S.sitemap_like(F.col("url"))))
 
     @cached_property
