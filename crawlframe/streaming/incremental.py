@@ -85,7 +85,8 @@ class IncrementalBusinessTable:
         )
         self._overwrite_partition(heads, self.heads_path, "batch_id")
         self._overwrite_partition(bodies, self.bodies_path, "batch_id")
-        touched = checkpoint(heads.select("url").distinct())
+        # The URLs this batch touched, read back from the partition just written.
+        touched = spark.read.parquet(self.heads_path).where(F.col("batch_id") == batch_id).select("url").distinct()
         self._merge(spark, touched, batch_id)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.progress_path)
 
