@@ -22,7 +22,7 @@ _STEPS = 2048
 
 def word_count(text: str = "text") -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
 def sampling_order(size: Column) -> Column:
