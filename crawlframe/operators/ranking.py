@@ -22,8 +22,9 @@ def global_rank(
     group: Sequence[str] = (),
     name: str = "rank",
     num_partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its ``group`` by ``order``.
+    """Add ``name``: the 1-based position of each row within its ``group`` by ``order``, as type ``kind``.
 
     The order (with the group) must be unique per row for the result to be
     deterministic. The sorted rows are checkpointed before positions are read,
@@ -46,6 +47,6 @@ def global_rank(
     )
     # One row per (task, group): bounded by the number of tasks plus groups.
     ranked = sorted_rows.join(F.broadcast(offsets), ["_task", *group])
-    return ranked.withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")).drop(
+    return ranked.withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast(kind)).drop(
         "_task", "_pos", "_first", "_before"
     )
