@@ -70,7 +70,8 @@ def without_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) ->
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "lines"
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    found = documents.select("doc_id", "text").join(repeated, same, "left").select(
+    # Merged at every size: whether one side happens to fit into memory shouldn't decide how much the job moves.
+    found = documents.select("doc_id", "text").join(repeated.hint("merge"), same, "left").select(
         "doc_id", "text", F.split("text", "\n").alias("all"), F.coalesce("lines", F.array().cast("array<int>")).alias("gone")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "gone")
