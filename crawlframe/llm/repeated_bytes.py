@@ -15,16 +15,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.session import checkpoint
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted
 
 #: Length of the strings that count as repeated, and of the anchors inside them.
 WINDOW = 100
-ANCHOR = 72
+ANCHOR = 56
 
 _SPAN = WINDOW - ANCHOR + 1
 _CHUNK = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
-#: Repeated anchors are marked in a bitmap of 2^_MAP_BITS bits, made in 2^_PART_BITS parts; its size is fixed.
+#: Repeated hashes are marked in a bitmap of 2^_MAP_BITS bits, made in 2^_PART_BITS parts; its size is fixed.
 _MAP_BITS, _PART_BITS = 27, 6
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -98,10 +98,18 @@ def _marks(bits: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": [bits["part"].iloc[0]], "marks": [np.packbits(part).tobytes()]})
 
 
-def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """The bitmap of anchors that occur more than once, 16 MB whatever the input."""
-    counts = texts.mapInPandas(_anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    bits = counts.select(F.shiftrightunsigned("anchor", 64 - _MAP_BITS).alias("bit")).distinct()
+def _bits(hashes: np.ndarray) -> list[np.ndarray]:
+    """The two bits that stand for each hash."""
+    return [((hashes >> np.uint64(shift)) & np.uint64((1 << _MAP_BITS) - 1)).astype(np.int64) for shift in (37, 10)]
+
+
+def _repeated(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the values that ``hashes`` (one long column) holds more than once: 16 MB whatever the input."""
+    name = hashes.columns[0]
+    counts = hashes.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    mask = F.lit((1 << _MAP_BITS) - 1)
+    both = F.array(*(F.shiftrightunsigned(name, shift).bitwiseAND(mask) for shift in (37, 10)))
+    bits = counts.select(F.explode(both).alias("bit")).distinct()
     parts = bits.withColumn("part", F.shiftright("bit", _MAP_BITS - _PART_BITS)).groupBy("part").applyInPandas(_marks, "part long, marks binary")
     bitmap = np.zeros((1 << _PART_BITS, 1 << (_MAP_BITS - _PART_BITS - 3)), np.uint8)
     for row in parts.collect():
@@ -109,13 +117,19 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
+def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be repeated: surely so for those that are, and for few others."""
+    first, second = ((bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 for bit in _bits(hashes))
+    return (first & second).astype(bool)
+
+
 def repeated_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: the texts that may hold repeated strings, and the byte ranges of those that do.
 
     ``documents`` has ``document`` and ``part`` (long, not null), which name a text and put all texts in order, and
     ``text``. The first table has the same columns; the second has ``document``, ``part`` and ``ranges`` (start, end).
     """
-    bitmap = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(documents.select("text")))
+    bitmap = documents.sparkSession.sparkContext.broadcast(_repeated(documents.select("text").mapInPandas(_anchors, "anchor long")))
     fields = "starts array<long>, counts array<long>, anchors array<long>, contents array<long>, twice array<boolean>"
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,8 +138,7 @@ def repeated_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             for document, part, text in zip(batch["document"], batch["part"], batch["text"]):
                 data, kept = _bytes(text), []
                 for starts, counts, anchors, twice in segments(data):
-                    bit = (anchors >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
-                    marked = np.flatnonzero(bitmap.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+                    marked = np.flatnonzero(_is_marked(bitmap.value, anchors))
                     if len(marked):
                         hashes = window_hashes(data[starts[0] : starts[-1] + counts[-1] + WINDOW - 1])
                         contents = np.add.reduceat(_mixed(hashes), starts - starts[0])
@@ -174,6 +187,13 @@ def repeated_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         found.select("document", "part", "text").join(open_segments, ["document", "part"])
         .mapInPandas(windows, "document long, part long, start long, window long")
     )
+    again = documents.sparkSession.sparkContext.broadcast(_repeated(single.select("window")))
+
+    def marked_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[_is_marked(again.value, batch["window"].to_numpy(np.int64).view(np.uint64))]
+
+    single = single.mapInPandas(marked_windows, single.schema)
     earliest = checkpoint(single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     alone = single.join(earliest, "window").where(place > F.col("first")).withColumn("count", F.lit(1).cast("long"))
     span = F.struct("start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
@@ -194,31 +214,55 @@ def cut(data: bytes, ranges: list) -> tuple[bytes, int]:
     return b"".join(kept) + data[at:], runs
 
 
-def without_repeated_bytes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the bytes ``kept`` of each text, ``n_bytes`` before, ``n_removed`` and ``n_spans`` (runs removed).
+def _named(documents: DataFrame) -> DataFrame:
+    """``documents`` as ``document`` and ``part``, which order all texts, with ``doc_id`` and ``text``.
 
-    A byte goes if a ``WINDOW``-byte string over it also starts earlier: in a document with a smaller doc_id (null last),
-    or further up in the same one. Of texts with one doc_id, the order follows a hash of the text; rows that repeat both
-    are one document and lose the same bytes. Null texts are empty. Other columns are ignored; no rows give no rows.
+    ``part`` is 0, except for ids that several rows have: there it is a hash of the text.
     """
-    keyed = documents.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("document"), F.xxhash64("text").alias("part"),
-    )
-    _, ranges = repeated_ranges(keyed.select("document", "part", "text"))
+    repeated, n = checkpoint_counted(documents.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")))
+    part = F.lit(0).cast("long")
+    if n:
+        documents = documents.join(broadcast_if_small(repeated, known_rows=n), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        part = F.when(F.col("_id").isNotNull() | F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(part)
+    document = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return documents.select("doc_id", document.alias("document"), part.alias("part"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def cut_texts(named: DataFrame) -> DataFrame:
+    """The texts that lose bytes, named by ``document`` and ``part``: the bytes ``kept`` and ``n_spans``, the runs cut."""
 
     @F.pandas_udf("kept binary, n_spans long")
     def remaining(texts: pd.Series, listed: pd.Series) -> pd.DataFrame:
-        rows = [cut(t.encode("utf-8", "replace"), [(r["start"], r["end"]) for r in x] if x is not None else []) for t, x in zip(texts, listed)]
+        rows = [cut(t.encode("utf-8", "replace"), [(r["start"], r["end"]) for r in x]) for t, x in zip(texts, listed)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
+    texts, ranges = repeated_ranges(named.select("document", "part", "text"))
+    return (
+        texts.dropDuplicates(["document", "part"]).join(ranges, ["document", "part"])
+        .select("document", "part", remaining("text", "ranges").alias("r")).select("document", "part", "r.*")
+    )
+
+
+def without_repeated_bytes(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and the SHA-256 of what is left of each text.
+
+    A byte goes if a ``WINDOW``-byte string over it also starts earlier: in a document with a smaller doc_id (null last),
+    or further up in the same one. Of texts with one doc_id, the order follows a hash of the text; rows that repeat both
+    are one document and lose the same bytes. Null texts are empty. Other columns are ignored; no rows give no rows.
+    The texts themselves are in ``cut_texts``.
+    """
+    named = _named(documents.select("doc_id", "text"))
+    changed = cut_texts(named).select(
+        "document", "part", "n_spans", F.octet_length("kept").cast("long").alias("n_kept"), F.sha2("kept", 256).alias("kept_sha256")
+    )
     size = F.octet_length("text").cast("long")
-    return keyed.join(ranges, ["document", "part"], "left").select("doc_id", size.alias("n_bytes"), remaining("text", "ranges").alias("r")).select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("r.kept")).alias("n_removed"), "r.n_spans", "r.kept"
+    whole = named.select("doc_id", "document", "part", size.alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
+    return whole.join(checkpoint(changed), ["document", "part"], "left").select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
 
 
 def deduplicated_bytes(spark: SparkSession, location: str) -> DataFrame:
     """What is left of every text of ``documents`` without repeated 100-byte strings, as sizes and a SHA-256."""
-    left = without_repeated_bytes(spark.read.parquet(f"{location}/documents.parquet"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return without_repeated_bytes(spark.read.parquet(f"{location}/documents.parquet"))
