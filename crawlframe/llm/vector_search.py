@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crawlframe.session import checkpoint, checkpoint_counted
 
 #: Cells per component are 2^CELL_BITS; each vector has its own cell width.
-CELL_BITS = 5
+CELL_BITS = 6
 #: Queries and vectors that one task compares at a time.
 QUERY_BLOCK, VECTOR_BLOCK = 4096, 4096
 #: At least this many blocks of vectors, so that small collections are also spread out.
