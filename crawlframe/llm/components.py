@@ -9,9 +9,9 @@ from crawlframe.session import checkpoint, checkpoint_observed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it reaches) for every end of ``edges`` (``a``, ``b``: long, not null).
+    """``node`` and ``component``, the smallest node it reaches, for all nodes that reach a smaller one.
 
-    Each step links nodes to the smallest neighbour they know of, until every component is a star around its smallest
+    ``edges`` has the ends ``a`` and ``b`` (long, not null). Each step links nodes to the smallest neighbour they know of, until every component is a star around its smallest
     node. A node with very many neighbours is no bottleneck: its smallest neighbour comes from a pre-aggregated minimum,
     and the joins read stored tables on both sides, so adaptive execution can split a large key. Loops (a = b) are
     ignored; repeated edges count once; no edge gives an empty table.

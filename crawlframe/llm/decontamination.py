@@ -109,7 +109,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if len(hit := np.flatnonzero(marked[(hashes >> np.uint64(64 - _MAP_BITS)).astype(np.int64)])):
                     kept.append((row, hashes[hit].view(np.int64), starts[hit]))
             found = batch.iloc[[row for row, _, _ in kept]].copy()
-            found["seeds"], found["words"] = [k[1] for k in kept], [k[2] for k in kept]
+            for name, at in (("seeds", 1), ("words", 2)):
+                found[name] = pd.Series([k[at] for k in kept], index=found.index, dtype=object)
             yield found
 
     hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
