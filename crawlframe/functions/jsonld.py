@@ -47,11 +47,13 @@ def truthy_string(v: Column) -> Column:
     """
     t = vtype(v)
     s = as_string(v)
+    number = F.try_variant_get(v, "$", "double")
+    whole = F.when(number == F.floor(number), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
     return (
         F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("true")))
         .when(t == "STRING", F.when(s != "", s))
         .when(t.startswith("ARRAY"), F.when(F.size(F.try_variant_get(v, "$", "array<variant>")) > 0, F.to_json(v)))
         .when(t.startswith("OBJECT"), F.when(t != "OBJECT<>", F.to_json(v)))
-        .otherwise(F.when(F.try_variant_get(v, "$", "double") != 0, s))
+        .otherwise(F.when(number != 0, F.coalesce(whole, s)))
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -73,6 +74,9 @@ class _FactCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page_url = page_url
         self.stack: list[dict] = []
+        self.open_tags: Counter[str] = Counter()
+        self.readers: list[dict] = []  # the open elements that take in text
+        self.scripts: list[dict] = []  # the open JSON-LD scripts
         self.pending: list[str] = []
         self.links: list[dict] = []
         self.ld_json: list[str] = []
@@ -88,16 +92,12 @@ class _FactCollector(HTMLParser):
         self.pending = []
         if _DIGIT.search(text):
             self.digit_texts.append(text)
-        in_container = any(entry["tag"] in NON_TEXT_CONTAINERS for entry in self.stack)
-        if in_container:
-            for entry in reversed(self.stack):
-                if entry["tag"] == "script" and entry.get("ld") is not None:
-                    entry["ld"].append(text)
-                    break
+        if any(self.open_tags[tag] for tag in NON_TEXT_CONTAINERS):
+            if self.scripts:
+                self.scripts[-1]["ld"].append(text)
             return
-        for entry in self.stack:
-            if entry.get("texts") is not None:
-                entry["texts"].append(text)
+        for entry in self.readers:
+            entry["texts"].append(text)
 
     def handle_data(self, data: str) -> None:
         self.pending.append(data)
@@ -116,6 +116,14 @@ class _FactCollector(HTMLParser):
     def unknown_decl(self, data: str) -> None:
         self._flush()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section like ``<![name[...]]>`` is skipped like a comment, also if its name is unknown."""
+        end = self.rawdata.find(">", i)
+        if end < 0:
+            return -1
+        self.unknown_decl(self.rawdata[i + 3 : end])
+        return end + 1
+
     # -- elements ---------------------------------------------------------
     def _open(self, tag: str, attrs: list) -> dict:
         attr = {}
@@ -160,7 +168,9 @@ class _FactCollector(HTMLParser):
             return
         try:
             value = json.loads(text, parse_constant=_reject_constant)
-            self.ld_json.append(json.dumps(value, ensure_ascii=False, allow_nan=False))
+            written = json.dumps(value, ensure_ascii=False, allow_nan=False)
+            # Escapes can name half of a surrogate pair, which no UTF-8 text can hold.
+            self.ld_json.append(written.encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
         except (ValueError, RecursionError):
             return
 
@@ -169,8 +179,13 @@ class _FactCollector(HTMLParser):
         entry = self._open(tag, attrs)
         if tag in VOID_ELEMENTS:
             self._close(entry)
-        else:
-            self.stack.append(entry)
+            return
+        self.stack.append(entry)
+        self.open_tags[tag] += 1
+        if "texts" in entry:
+            self.readers.append(entry)
+        if "ld" in entry:
+            self.scripts.append(entry)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self._flush()
@@ -178,19 +193,24 @@ class _FactCollector(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._flush()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i]["tag"] == tag:
-                for entry in reversed(self.stack[i:]):
-                    self._close(entry)
-                del self.stack[i:]
-                return
+        if self.open_tags[tag]:
+            while self._close_last() != tag:
+                pass
+
+    def _close_last(self) -> str:
+        entry = self.stack.pop()
+        self.open_tags[entry["tag"]] -= 1
+        for kept in (self.readers, self.scripts):
+            if kept and kept[-1] is entry:
+                kept.pop()
+        self._close(entry)
+        return entry["tag"]
 
     def finish(self) -> None:
         self.close()
         self._flush()
-        for entry in reversed(self.stack):
-            self._close(entry)
-        self.stack = []
+        while self.stack:
+            self._close_last()
 
 
 def _reject_constant(name: str):

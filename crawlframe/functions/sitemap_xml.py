@@ -9,9 +9,8 @@ sitemaps to follow or which entries to keep is native Spark.
 from __future__ import annotations
 
 import gzip
-import io
-import xml.etree.ElementTree as ET
 import zlib
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The sitemap protocol's namespace; entries must be in it, under any prefix.
-SITEMAP_NS = {"sm": "http://www.sitemaps.org/schemas/sitemap/0.9"}
-# Upper bound on an inflated sitemap (the protocol allows 50 MB uncompressed).
-MAX_INFLATED_BYTES = 64 * 1024 * 1024
+SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
+# Per kind of document: the element of an entry. Its loc child names the URL.
+ENTRY_ELEMENTS = {"sitemapindex": "sitemap", "urlset": "url"}
 
 INFLATED_TYPE = T.StructType(
     [T.StructField("content", T.BinaryType()), T.StructField("error", T.StringType())]
@@ -39,36 +38,61 @@ def inflate(url: str | None, body: bytes | None) -> dict:
     if url is None or not url.endswith(".gz"):
         return {"content": body, "error": None}
     try:
-        with gzip.GzipFile(fileobj=io.BytesIO(body)) as stream:
-            data = stream.read(MAX_INFLATED_BYTES + 1)
+        return {"content": gzip.decompress(body), "error": None}
     except (OSError, EOFError, zlib.error):
         return {"content": None, "error": "gzip"}
-    if len(data) > MAX_INFLATED_BYTES:
-        return {"content": None, "error": "too_large"}
-    return {"content": data, "error": None}
 
 
-def _local_name(tag: str) -> str:
-    return tag.split("}", 1)[1] if "}" in tag else tag
+class _LocReader:
+    """Reads a sitemap as a stream of elements, keeping the open ones and each loc as it closes, but no tree."""
+
+    def __init__(self) -> None:
+        self.kind: str | None = None
+        self.locs: list[str] = []
+        self.open: list[str] = []
+        self.wanted: list[str] = []
+        self.text: list[str] | None = None
+        self.parser = expat.ParserCreate("utf-8", " ")  # names come as "namespace local"
+        self.parser.StartElementHandler = self.start
+        self.parser.EndElementHandler = self.end
+        self.parser.CharacterDataHandler = self.characters
+
+    def start(self, name: str, attributes: dict) -> None:
+        if self.kind is None:
+            self.kind = name.rpartition(" ")[2]
+            if entry := ENTRY_ELEMENTS.get(self.kind):
+                self.wanted = [name, f"{SITEMAP_NS} {entry}", f"{SITEMAP_NS} loc"]
+        if self.text is not None:  # only what stands before a nested element names the URL
+            self.finish_loc()
+        self.open.append(name)
+        if self.open == self.wanted:
+            self.text = []
+
+    def characters(self, data: str) -> None:
+        if self.text is not None:
+            self.text.append(data)
+
+    def end(self, name: str) -> None:
+        if self.text is not None:
+            self.finish_loc()
+        self.open.pop()
+
+    def finish_loc(self) -> None:
+        if loc := "".join(self.text).strip():
+            self.locs.append(loc)
+        self.text = None
 
 
 def parse_sitemap(content: bytes | None) -> dict | None:
     """Classify a document by its root element and list its loc texts in document order."""
     if content is None:
         return None
+    reader = _LocReader()
     try:
-        root = ET.fromstring(content.decode("utf-8", errors="replace"))
-    except ET.ParseError:
+        reader.parser.Parse(content.decode("utf-8", errors="replace").encode("utf-8"), True)
+    except expat.ExpatError:
         return {"kind": "malformed", "locs": []}
-    kind = _local_name(root.tag) if isinstance(root.tag, str) else ""
-    if kind == "sitemapindex":
-        nodes = root.findall("sm:sitemap/sm:loc", SITEMAP_NS)
-    elif kind == "urlset":
-        nodes = root.findall("sm:url/sm:loc", SITEMAP_NS)
-    else:
-        return {"kind": "other", "locs": []}
-    locs = [(node.text or "").strip() for node in nodes]
-    return {"kind": kind, "locs": [loc for loc in locs if loc]}
+    return {"kind": reader.kind if reader.kind in ENTRY_ELEMENTS else "other", "locs": reader.locs}
 
 
 def _arrow(spark_type):

@@ -66,13 +66,14 @@ def query_values(url: Column, name: str) -> Column:
     """All decoded values of one query parameter, as ``parse_qs`` returns them.
 
     Pairs are split on '&'; a pair without '=' or with an empty value is
-    skipped; '+' means a space and percent escapes decode as UTF-8. A value
-    whose escapes are malformed is kept with only '+' decoded.
+    skipped; '+' means a space and percent escapes decode as UTF-8. A '%' that
+    begins no escape stands for itself; a value whose escapes are not valid
+    UTF-8 is kept with only '+' decoded.
     """
     pairs = F.split(query(url), "&")
 
     def decode(x: Column) -> Column:
-        return F.coalesce(F.try_url_decode(x), F.replace(x, F.lit("+"), F.lit(" ")))
+        return F.coalesce(F.try_url_decode(F.regexp_replace(x, "%(?![0-9A-Fa-f]{2})", "%25")), F.replace(x, F.lit("+"), F.lit(" ")))
 
     def value_of(p: Column) -> Column:
         return F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1)

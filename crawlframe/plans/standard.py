@@ -613,7 +613,9 @@ def run_saved_searches(spark: SparkSession, location: str, output_path: str | No
     p.runs_only = p.runs_only.join(done, "run_id", "left_anti")
     pending = checkpoint(p.runs_only.select("run_id"))
     results = p.answer().withColumnRenamed("run_id", "search_id")
-    results.sortWithinPartitions("search_id").write.mode("append").partitionBy("search_id").parquet(path)
+    # A search whose rows were written before a stop, but not marked, has its partition replaced.
+    writer = results.sortWithinPartitions("search_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("search_id").parquet(path)
     mark_finished(pending, path)
     schema = "search_id long, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
     return spark.read.schema(schema).parquet(path).select("search_id", *RECORD_FIELDS)

@@ -14,8 +14,9 @@ gives the same table.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import pages as P
@@ -26,6 +27,7 @@ from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counte
 from crawlframe.sources.crawl import DECISIVE, decoded
 
 BUCKETS = 64
+PROGRESS_SCHEMA = "batch_id long, logged_at timestamp, fetch_id long"
 
 
 class IncrementalBusinessTable:
@@ -56,16 +58,18 @@ class IncrementalBusinessTable:
     def _read(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
         return read_or_create(spark, path, schema, partition_by)
 
-    def committed_batches(self, spark: SparkSession) -> set[int]:
-        rows = self._read(spark, self.progress_path, "batch_id long").collect()
-        return {r.batch_id for r in rows}
+    def last_commit(self, spark: SparkSession) -> Row | None:
+        """``batch_id`` of the last committed batch, and ``logged_at`` and ``fetch_id`` of its last log record."""
+        return self._read(spark, self.progress_path, PROGRESS_SCHEMA).orderBy(F.desc("batch_id")).first()
 
     def table(self, spark: SparkSession) -> DataFrame:
         schema = ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int"
-        return self._read(spark, self.table_path, schema, "bucket").select(*RECORD_FIELDS)
+        rows = self._read(spark, self.table_path, schema, "bucket")
+        return rows.where(F.col("source_url").isNotNull()).select(*RECORD_FIELDS)
 
     # -- one batch -----------------------------------------------------------
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, logged_at: datetime | None = None, fetch_id: int | None = None) -> None:
+        """Fold ``batch`` into the table and commit it; ``logged_at`` and ``fetch_id`` name its last log record."""
         spark = batch.sparkSession
         valid = batch.where(
             F.col("url").isNotNull() & F.col("fetch_id").isNotNull() & F.col("attempt").between(1, self.max_retries)
@@ -88,7 +92,7 @@ class IncrementalBusinessTable:
         # The URLs this batch touched, read back from the partition just written.
         touched = spark.read.parquet(self.heads_path).where(F.col("batch_id") == batch_id).select("url").distinct()
         self._merge(spark, touched, batch_id)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.progress_path)
+        spark.createDataFrame([(batch_id, logged_at, fetch_id)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def _records_for(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> DataFrame:
         heads = spark.read.parquet(self.heads_path).where(F.col("batch_id") <= batch_id).join(touched, "url", "left_semi")
@@ -118,25 +122,28 @@ class IncrementalBusinessTable:
         touched_keys = touched.select(F.col("url").alias("source_url")).withColumn("bucket", bucket)
         buckets = touched_keys.select("bucket").distinct()
         current = self._read(spark, self.table_path, ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int", "bucket")
+        current = current.where(F.col("source_url").isNotNull())
         kept = current.join(buckets, "bucket", "left_semi").join(touched_keys, ["bucket", "source_url"], "left_anti")
-        merged = checkpoint(kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")))
+        # A row without a URL marks every touched bucket, so that one left without records also replaces its old file.
+        marks = buckets.select(*(F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS), "bucket")
+        merged = checkpoint(kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")).unionByName(marks))
         self._overwrite_partition(merged, self.table_path, "bucket")
 
 
-def logged_at_batches(log: DataFrame, hours: int = 24) -> DataFrame:
-    """Add ``batch_id``: the log cut into consecutive logged_at windows of ``hours``."""
-    seconds = hours * 3600
-    return log.withColumn("batch_id", F.floor(F.unix_seconds("logged_at") / seconds).cast("long"))
-
-
 def run_incremental(table: IncrementalBusinessTable, log: DataFrame, hours: int = 24) -> DataFrame:
-    """Consume the log in logged_at batches, skipping committed ones; return the final table."""
+    """Consume what the log holds beyond the last commit, in ``logged_at`` windows of ``hours``; return the table.
+
+    The log is written in the order of ``logged_at`` and ``fetch_id``. Each window is read by a range of ``logged_at``.
+    """
     spark = log.sparkSession
-    batched = logged_at_batches(log, hours)
-    ids = sorted(r.batch_id for r in batched.select("batch_id").distinct().collect() if r.batch_id is not None)
-    done = table.committed_batches(spark)
-    for batch_id in ids:
-        if batch_id in done:
-            continue
-        table.process_batch(batched.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+    last = table.last_commit(spark)
+    batch_id = last["batch_id"] + 1 if last else 0
+    if last and last["logged_at"]:
+        at = F.col("logged_at")
+        log = log.where((at >= last["logged_at"]) & ((at > last["logged_at"]) | (F.col("fetch_id") > last["fetch_id"])))
+    window = F.window("logged_at", f"{hours} hours")
+    ends = log.groupBy(window.alias("w")).agg(F.max(F.struct("logged_at", "fetch_id")).alias("end")).orderBy("w").collect()
+    for number, row in enumerate(ends, batch_id):
+        inside = (F.col("logged_at") >= row["w"]["start"]) & (F.col("logged_at") < row["w"]["end"])
+        table.process_batch(log.where(inside), number, row["end"]["logged_at"], row["end"]["fetch_id"])
     return table.table(spark)

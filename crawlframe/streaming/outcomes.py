@@ -42,9 +42,8 @@ def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 def attempt_heads(stream: DataFrame, max_retries: int) -> DataFrame:
     """Streaming aggregation: url and, per attempt 1..max_retries, the (fetch_id, status_code) of its first record."""
-    valid = stream.where(
-        F.col("url").isNotNull() & F.col("fetch_id").isNotNull() & F.col("attempt").between(1, max_retries)
-    )
+    # Later attempts decide nothing, but a URL that has only those is known and failed.
+    valid = stream.where(F.col("url").isNotNull() & F.col("fetch_id").isNotNull() & (F.col("attempt") >= 1))
     heads = [
         F.min(F.when(F.col("attempt") == a, F.struct("fetch_id", "status_code"))).alias(f"a{a}")
         for a in range(1, max_retries + 1)
@@ -110,7 +109,7 @@ class OutcomeChangelog:
                 moves = changed.where(F.col("previous").isNull() | (F.col("previous") != F.col("outcome")))
                 plus = moves.select("url", "outcome", F.lit(1).alias("delta"))
                 minus = moves.where(F.col("previous").isNotNull()).select("url", F.col("previous").alias("outcome"), F.lit(-1).alias("delta"))
-                deltas = url_sites(plus.unionByName(minus), F.broadcast(self.sites)).groupBy("site_id", "outcome").agg(
+                deltas = url_sites(plus.unionByName(minus), self.sites).groupBy("site_id", "outcome").agg(
                     F.sum("delta").cast("long").alias("delta")
                 )
                 self._write_partition(deltas, self.deltas, batch_id)
