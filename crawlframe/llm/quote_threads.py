@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.session import checkpoint, checkpoint_observed
+from crawlframe.session import checkpoint, checkpoint_observed, union_all
 
 _MARKS = r"^(?:\s*>)*"
 
@@ -52,18 +52,22 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     columns are read. An empty table gives an empty result.
     """
     links = checkpoint(reply_links(messages))
-    done = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
+    moving, settled = links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), []
     moved = 1
     while moved:  # each round doubles the distance to the ancestor that a message points at
-        above = done.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"), F.col("depth").alias("_more"))
-        done, seen = checkpoint_observed(
-            done.join(above, ["conv_id", "thread"], "left").select(
+        above = union_all([moving, *settled]).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"), F.col("depth").alias("_more")
+        )
+        reached, seen = checkpoint_observed(
+            moving.join(above, ["conv_id", "thread"], "left").select(
                 "conv_id", "turn", F.coalesce("_next", "thread").alias("thread"),
                 (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.col("_next").isNotNull().alias("_moved"),
             ),
             moved=F.count_if("_moved"),
         )
-        done, moved = done.drop("_moved"), seen["moved"]
+        settled.append(reached.where("not _moved").drop("_moved"))
+        moving, moved = reached.where("_moved").drop("_moved"), seen["moved"]
+    done = union_all(settled)
     placed = links.join(done, ["conv_id", "turn"])
     clean = messages.select("conv_id", "turn", "role", F.trim(_lines_at("text", 0)).alias("text"))
     return clean.join(placed, ["conv_id", "turn"], "left").select(
