@@ -2,8 +2,9 @@
 
 Sorting the suffixes at all byte positions would move many times the input. Positions are therefore taken in segments:
 neighbouring windows of ``WINDOW`` bytes whose smallest hashed ``ANCHOR``-byte string is the same one. Equal windows have
-equal anchors, so only segments with a repeated anchor can hold repeated windows. Segments with equal content are settled
-as a whole; windows are compared singly only where segments share their anchor but not all of their content.
+equal anchors, so only segments with a repeated anchor can hold repeated windows. Segments with equal bytes are settled
+as a whole. Only segments that share their anchor but not all of their bytes are brought together, to order their windows.
+The texts are read again for each step instead of being stored in between.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,18 @@ from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counte
 #: Length of the strings that count as repeated, and of the anchors inside them.
 WINDOW = 100
 ANCHOR = 56
+#: Anchors with more different segments than this are compared by single windows, spread over all tasks.
+GROUP = 1000
 
 _SPAN = WINDOW - ANCHOR + 1
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 _ODD = 0x9E3779B97F4A7C15
-#: Repeated hashes are marked in a bitmap of 2^_MAP_BITS bits, made in 2^_PART_BITS parts; its size is fixed.
+#: Hashes are marked in a bitmap of 2^_MAP_BITS bits, made in 2^_PART_BITS parts. Its size is fixed: with very many hashes
+#: it lets more needless candidates pass, and loses none.
 _MAP_BITS, _PART_BITS = 27, 6
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
+_POWERS, _INVERSES = (np.cumprod(np.full(_CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
+_PLACE = "document long, part long, start long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -34,21 +41,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _rolled(codes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` values, put together from runs whose lengths are powers of two."""
-    out, done, power, size = None, 0, codes, 1
-    while True:
-        if length & size:
-            if out is None:
-                out = power
-            else:
-                n = len(power) - done
-                out = out[:n] + power[done:] * np.uint64(pow(_ODD, done, 1 << 64))
-            done += size
-        if done == length:
-            return _mixed(out[: len(codes) - length + 1])
-        power = power[:-size] + power[size:] * np.uint64(pow(_ODD, size, 1 << 64))
-        size *= 2
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``_hashes`` takes the hash of any piece of ``data``."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * _POWERS[: len(data)])))
+
+
+def _hashes(sums: np.ndarray, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    return _mixed((sums[end] - sums[first]) * _INVERSES[: len(sums)][first])
+
+
+def _all_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on."""
+    return _hashes(sums, slice(0, len(sums) - length), slice(length, None))
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,36 +63,48 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values of a column in one array, and where each value starts (and the last one ends)."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def window_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``WINDOW`` bytes from each position on."""
-    return _rolled(_BYTE_CODES[data], WINDOW)
+    pieces = (data[at : at + _CHUNK + WINDOW - 1] for at in range(0, len(data) - WINDOW + 1, _CHUNK))
+    return np.concatenate([np.empty(0, np.uint64), *(_all_hashes(_sums(piece), WINDOW) for piece in pieces)])
 
 
-def segments(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Segments of a text in blocks: first window, number of windows, anchor hash, and whether the anchor comes twice."""
+def segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The segments of texts that lie one behind the other in ``data``, in blocks.
+
+    Each has the number of its text, its first window (a place in ``data``), its number of windows, the hashes of its
+    anchor and of all its bytes, and whether the anchor comes twice in it. No window reaches into the next text.
+    """
+    bounds = np.concatenate((offsets[:-1], np.maximum(offsets[1:] - (WINDOW - 1), offsets[:-1])))
     for at in range(0, len(data) - WINDOW + 1, _CHUNK):
-        grams = _rolled(_BYTE_CODES[data[at : at + _CHUNK + WINDOW - 1]], ANCHOR)
+        sums = _sums(data[at : at + _CHUNK + WINDOW - 1])
+        grams = _all_hashes(sums, ANCHOR)
         lowest = _lowest(grams, _SPAN)
-        edges = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
-        first, end = np.concatenate(([0], edges)), np.concatenate((edges, [len(lowest)]))
+        cuts = np.concatenate(([True], lowest[1:] != lowest[:-1], [True]))
+        cuts[bounds[(bounds >= at) & (bounds < at + len(lowest))] - at] = True
+        cuts = np.flatnonzero(cuts)
+        text = np.searchsorted(offsets, cuts[:-1] + at, "right") - 1
+        inside = cuts[:-1] + at + WINDOW <= offsets[np.minimum(text + 1, len(offsets) - 1)]
+        text, first, end = text[inside], cuts[:-1][inside], cuts[1:][inside]
         anchors, reach = lowest[first], np.arange(_SPAN)
         leftmost = first + np.argmax(grams[first[:, None] + reach] == anchors[:, None], axis=1)
-        rightmost = end - 1 + _SPAN - 1 - np.argmax(grams[(end - 1)[:, None] + reach[::-1]] == anchors[:, None], axis=1)
-        yield at + first, end - first, anchors, leftmost != rightmost
+        rightmost = end + _SPAN - 2 - np.argmax(grams[(end - 1)[:, None] + reach[::-1]] == anchors[:, None], axis=1)
+        yield text, at + first, end - first, anchors, _hashes(sums, first, end + WINDOW - 1), leftmost != rightmost
 
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-
-
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchor of each segment; twice if it comes twice in it."""
     for batch in batches:
-        found = [np.empty(0, np.uint64)]
-        for text in batch["text"]:
-            for _, _, anchors, twice in segments(_bytes(text)):
-                found += [anchors, anchors[twice]]
-        yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64)})
+        for _, _, _, anchors, _, twice in segments(*_flat(batch.column("text"))):
+            yield pa.record_batch({"anchor": np.concatenate((anchors, anchors[twice])).view(np.int64)})
 
 
 def _marks(bits: pd.DataFrame) -> pd.DataFrame:
@@ -103,13 +119,11 @@ def _bits(hashes: np.ndarray) -> list[np.ndarray]:
     return [((hashes >> np.uint64(shift)) & np.uint64((1 << _MAP_BITS) - 1)).astype(np.int64) for shift in (37, 10)]
 
 
-def _repeated(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of the values that ``hashes`` (one long column) holds more than once: 16 MB whatever the input."""
-    name = hashes.columns[0]
-    counts = hashes.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of ``hashes`` (one long column): 16 MB whatever the input."""
     mask = F.lit((1 << _MAP_BITS) - 1)
-    both = F.array(*(F.shiftrightunsigned(name, shift).bitwiseAND(mask) for shift in (37, 10)))
-    bits = counts.select(F.explode(both).alias("bit")).distinct()
+    both = F.array(*(F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND(mask) for shift in (37, 10)))
+    bits = hashes.select(F.explode(both).alias("bit")).distinct()
     parts = bits.withColumn("part", F.shiftright("bit", _MAP_BITS - _PART_BITS)).groupBy("part").applyInPandas(_marks, "part long, marks binary")
     bitmap = np.zeros((1 << _PART_BITS, 1 << (_MAP_BITS - _PART_BITS - 3)), np.uint8)
     for row in parts.collect():
@@ -118,92 +132,145 @@ def _repeated(hashes: DataFrame) -> np.ndarray:
 
 
 def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash may be repeated: surely so for those that are, and for few others."""
+    """Whether each hash may be in the bitmap: surely so for those that are, and for few others."""
     first, second = ((bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 for bit in _bits(hashes))
     return (first & second).astype(bool)
 
 
-def repeated_ranges(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two stored tables: the texts that may hold repeated strings, and the byte ranges of those that do.
+def _place_hashes(document: np.ndarray, part: np.ndarray, start: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(start), np.uint64)
+    for numbers in (document, part, start):
+        out = _mixed(out + numbers.astype(np.int64).view(np.uint64) + np.uint64(_ODD))
+    return out
+
+
+def _hashed_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        places = (batch[name].to_numpy(np.int64) for name in ("document", "part", "start"))
+        yield pd.DataFrame({"place": _place_hashes(*places).view(np.int64)})
+
+
+def _windows(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Row number, document, part, start and hash of each window of the segments in ``rows``."""
+    data, offsets = _flat(pa.concat_arrays(rows.column("bytes").chunks))
+    counts = np.diff(offsets) - (WINDOW - 1)
+    row = np.repeat(np.arange(len(counts)), counts)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    document, part, start = (rows.column(name).to_numpy()[row] for name in ("document", "part", "start"))
+    return row, document, part, start + inside, window_hashes(data)[offsets[row] + inside]
+
+
+def _later_windows(rows: pa.Table) -> pa.RecordBatch:
+    """Runs of windows that an earlier place of ``rows`` also has; ``rows`` hold whole anchors, each in order of place."""
+    row, document, part, start, window = _windows(rows)
+    order = np.argsort(window, kind="stable")
+    fresh = np.concatenate(([True], window[order][1:] != window[order][:-1]))[: len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+    later = (document != document[first]) | (part != part[first]) | (start != start[first])
+    runs = np.flatnonzero(np.diff(np.concatenate(([0], (row + 1) * later, [0]))))
+    from_, to = runs[:-1], runs[1:]
+    from_, to = from_[later[from_]], to[later[from_]]
+    return pa.record_batch({"document": document[from_], "part": part[from_], "start": start[from_], "count": to - from_})
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_later_windows`` of rows sorted by anchor; those of a batch's last anchor wait for the next batch."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([waiting, rows]) if waiting else rows
+        if not len(rows):
+            continue
+        anchors = rows.column("anchor").to_numpy()
+        whole = int(np.argmax(anchors == anchors[-1]))
+        if whole:
+            yield _later_windows(rows[:whole])
+        waiting = rows[whole:]
+    if waiting:
+        yield _later_windows(waiting)
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            _, document, part, start, window = _windows(pa.Table.from_batches([batch]))
+            yield pa.record_batch({"document": document, "part": part, "start": start, "window": window.view(np.int64)})
+
+
+def _later_places(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
+    """The ``rows`` that have the same ``keys`` as an earlier place, which ``firsts`` names."""
+    place = F.struct("document", "part", "start")
+    return rows.join(firsts.select(*keys, "first"), keys).where(place > F.col("first")).drop("first")
+
+
+def repeated_ranges(documents: DataFrame) -> DataFrame:
+    """The byte ranges of each text that repeated strings cover: ``document``, ``part`` and sorted ``ranges`` (start, end).
 
     ``documents`` has ``document`` and ``part`` (long, not null), which name a text and put all texts in order, and
-    ``text``. The first table has the same columns; the second has ``document``, ``part`` and ``ranges`` (start, end).
+    ``text`` (not null). Texts without such ranges have no row.
     """
-    bitmap = documents.sparkSession.sparkContext.broadcast(_repeated(documents.select("text").mapInPandas(_anchors, "anchor long")))
-    fields = "starts array<long>, counts array<long>, anchors array<long>, contents array<long>, twice array<boolean>"
+    context, place = documents.sparkSession.sparkContext, F.struct("document", "part", "start")
+    anchors = documents.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    repeated = context.broadcast(_bitmap(anchors.select("anchor")))
 
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for document, part, text in zip(batch["document"], batch["part"], batch["text"]):
-                data, kept = _bytes(text), []
-                for starts, counts, anchors, twice in segments(data):
-                    marked = np.flatnonzero(_is_marked(bitmap.value, anchors))
-                    if len(marked):
-                        hashes = window_hashes(data[starts[0] : starts[-1] + counts[-1] + WINDOW - 1])
-                        contents = np.add.reduceat(_mixed(hashes), starts - starts[0])
-                        kept.append([x[marked] for x in (starts, counts, anchors.view(np.int64), contents.view(np.int64), twice)])
-                if kept:
-                    rows.append((document, part, text, *(np.concatenate(x) for x in zip(*kept))))
-            yield pd.DataFrame(rows, columns=["document", "part", "text", "starts", "counts", "anchors", "contents", "twice"])
-
-    found = checkpoint(documents.mapInPandas(suspects, f"document long, part long, text string, {fields}"))
-    place = F.struct("document", "part", "start")
-    held = found.select("document", "part", F.explode(F.arrays_zip("starts", "counts", "anchors", "contents", "twice")).alias("s")).select(
-        "document", "part", F.col("s.starts").alias("start"), F.col("s.counts").alias("count"),
-        F.col("s.anchors").alias("anchor"), F.col("s.contents").alias("content"), F.col("s.twice").alias("twice"),
+            data, offsets = _flat(batch.column("text"))
+            document, part = (batch.column(name).to_numpy() for name in ("document", "part"))
+            for found in segments(data, offsets):
+                marked = _is_marked(repeated.value, found[3])
+                text, first, count, anchor, content, twice = (x[marked] for x in found)
+                yield pa.record_batch({
+                    "document": document[text], "part": part[text], "start": first - offsets[text], "count": count,
+                    "anchor": anchor.view(np.int64), "content": content.view(np.int64), "twice": twice,
+                })
+
+    held = checkpoint(documents.mapInArrow(candidates, f"{_PLACE}, count long, anchor long, content long, twice boolean"))
+    firsts = checkpoint(
+        held.groupBy("anchor", "content")
+        .agg(F.min(place).alias("first"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
     )
-    same = ["anchor", "content", "count"]
-    firsts = checkpoint(held.groupBy(*same).agg(F.min(place).alias("first"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n")))
-    whole = held.join(firsts.where("n > 1").select(*same, "first"), same).where(place > F.col("first"))
-
-    mixed = checkpoint(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("twice").alias("loops")).where("contents > 1 or loops"))
-    open_segments = (
-        firsts.join(mixed.select("anchor"), "anchor").groupBy("first.document", "first.part")
-        .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "count", "anchor")).alias("open"))
-    )
-
-    def table(rows: list[tuple]) -> pd.DataFrame:
-        sizes = [len(r[2]) for r in rows]
-        flat = lambda i, kind: np.concatenate([r[i] for r in rows]).view(kind) if rows else np.empty(0, kind)
-        repeat = lambda i: np.repeat(np.array([r[i] for r in rows], np.int64), sizes)
-        return pd.DataFrame({"document": repeat(0), "part": repeat(1), "start": flat(2, np.int64), "window": flat(3, np.int64)})
+    copies = _later_places(held.select(*held.columns[:6]), ["anchor", "content"], firsts.where("n > 1"))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, held = [], 0
-        for batch in batches:
-            for document, part, text, listed in zip(batch["document"], batch["part"], batch["text"], batch["open"]):
-                all_hashes, found = window_hashes(_bytes(text)), []
-                for s in listed:
-                    at = np.arange(s["start"], s["start"] + s["count"])
-                    found.append((at, all_hashes[at] ^ np.uint64(s["anchor"] % (1 << 64))))
-                rows.append((document, part, *(np.concatenate(x) for x in zip(*found))))
-                if (held := held + len(rows[-1][2])) >= _CHUNK:
-                    yield table(rows)
-                    rows, held = [], 0
-        yield table(rows)
-
-    single = checkpoint(
-        found.select("document", "part", "text").join(open_segments, ["document", "part"])
-        .mapInPandas(windows, "document long, part long, start long, window long")
+    unlike, _ = checkpoint_counted(
+        firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("twice").alias("loops")).where("contents > 1 or loops")
     )
-    again = documents.sparkSession.sparkContext.broadcast(_repeated(single.select("window")))
+    open_places = firsts.join(unlike.select("anchor"), "anchor").select("first.*").mapInPandas(_hashed_places, "place long")
+    opened = context.broadcast(_bitmap(open_places))
 
-    def marked_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[_is_marked(again.value, batch["window"].to_numpy(np.int64).view(np.uint64))]
-
-    single = single.mapInPandas(marked_windows, single.schema)
-    earliest = checkpoint(single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    alone = single.join(earliest, "window").where(place > F.col("first")).withColumn("count", F.lit(1).cast("long"))
-    span = F.struct("start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
-    covered = whole.select("document", "part", "start", "count").union(alone.select("document", "part", "start", "count"))
-    return found.select("document", "part", "text"), checkpoint(
-        covered.groupBy("document", "part").agg(F.sort_array(F.collect_list(span)).alias("ranges"))
+            data, offsets = _flat(batch.column("text"))
+            document, part = (batch.column(name).to_numpy() for name in ("document", "part"))
+            for text, first, count, anchor, _, _ in segments(data, offsets):
+                places = document[text], part[text], first - offsets[text]
+                marked = np.flatnonzero(_is_marked(opened.value, _place_hashes(*places)))
+                pieces = [data[first[i] : first[i] + count[i] + WINDOW - 1].tobytes() for i in marked]
+                yield pa.record_batch({
+                    **{name: values[marked] for name, values in zip(("document", "part", "start"), places)},
+                    "anchor": anchor[marked].view(np.int64), "bytes": pa.array(pieces, pa.binary()),
+                })
+
+    large, n_large = checkpoint_counted(unlike.where(F.col("contents") > GROUP).select("anchor"))
+    pieces = checkpoint(documents.mapInArrow(contents, f"{_PLACE}, anchor long, bytes binary"))
+    few = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_anti")
+    runs = (
+        few.repartition("anchor").sortWithinPartitions("anchor", "document", "part", "start")
+        .mapInArrow(_settle, f"{_PLACE}, count long")
     )
+    covered = copies.select("document", "part", "start", "count").union(runs)
+    if n_large:
+        many = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_semi")
+        single = many.mapInArrow(_single_windows, f"{_PLACE}, window long")
+        earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        again = _later_places(single, ["window"], earliest)
+        covered = covered.union(again.select("document", "part", "start", F.lit(1).cast("long")))
+    span = F.struct("start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
+    return checkpoint(covered.groupBy("document", "part").agg(F.sort_array(F.collect_list(span)).alias("ranges")))
 
 
-def cut(data: bytes, ranges: list) -> tuple[bytes, int]:
+def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
     """``data`` without the sorted, perhaps overlapping ``ranges``, and how many separate runs were cut."""
     kept, at, runs = [], 0, 0
     for start, end in ranges:
@@ -228,18 +295,20 @@ def _named(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", document.alias("document"), part.alias("part"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def cut_texts(named: DataFrame) -> DataFrame:
-    """The texts that lose bytes, named by ``document`` and ``part``: the bytes ``kept`` and ``n_spans``, the runs cut."""
+def cut_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents, with the bytes ``kept`` and ``n_spans``, the number of runs cut."""
 
     @F.pandas_udf("kept binary, n_spans long")
-    def remaining(texts: pd.Series, listed: pd.Series) -> pd.DataFrame:
-        rows = [cut(t.encode("utf-8", "replace"), [(r["start"], r["end"]) for r in x]) for t, x in zip(texts, listed)]
+    def remaining(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = [cut(t, [] if s is None else list(zip(s.tolist(), e.tolist()))) for t, s, e in zip(texts, starts, ends)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    texts, ranges = repeated_ranges(named.select("document", "part", "text"))
+    named = _named(documents.select("doc_id", "text"))
+    ranges = repeated_ranges(named.select("document", "part", "text"))
     return (
-        texts.dropDuplicates(["document", "part"]).join(ranges, ["document", "part"])
-        .select("document", "part", remaining("text", "ranges").alias("r")).select("document", "part", "r.*")
+        named.join(ranges, ["document", "part"], "left")
+        .select("doc_id", "text", remaining(F.col("text").cast("binary"), "ranges.start", "ranges.end").alias("r"))
+        .select("doc_id", "text", "r.*")
     )
 
 
@@ -251,15 +320,9 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
     are one document and lose the same bytes. Null texts are empty. Other columns are ignored; no rows give no rows.
     The texts themselves are in ``cut_texts``.
     """
-    named = _named(documents.select("doc_id", "text"))
-    changed = cut_texts(named).select(
-        "document", "part", "n_spans", F.octet_length("kept").cast("long").alias("n_kept"), F.sha2("kept", 256).alias("kept_sha256")
-    )
-    size = F.octet_length("text").cast("long")
-    whole = named.select("doc_id", "document", "part", size.alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
-    return whole.join(checkpoint(changed), ["document", "part"], "left").select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+    size, left = (F.octet_length(name).cast("long") for name in ("text", "kept"))
+    return cut_texts(documents).select(
+        "doc_id", size.alias("n_bytes"), (size - left).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
