@@ -2,7 +2,7 @@
 
 Sorting the suffixes at all byte positions would move many times the input. Positions are therefore taken in segments:
 neighbouring windows of ``WINDOW`` bytes whose smallest hashed ``ANCHOR``-byte string is the same one. Equal windows have
-equal anchors, so only segments with a repeated anchor can hold repeated windows. Segments with equal bytes are settled
+equal anchors, so only segments with a repeated anchor can hold repeated windows. Equal texts and segments are settled
 as a whole. Only segments that share their anchor but not all of their bytes are brought together, to order their windows.
 The texts are read again for each step instead of being stored in between.
 """
@@ -21,7 +21,7 @@ from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counte
 
 #: Length of the strings that count as repeated, and of the anchors inside them.
 WINDOW = 100
-ANCHOR = 56
+ANCHOR = 40
 #: Anchors with more different segments than this are compared by single windows, spread over all tasks.
 GROUP = 1000
 
@@ -100,13 +100,6 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
         yield text, at + first, end - first, anchors, _hashes(sums, first, end + WINDOW - 1), leftmost != rightmost
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchor of each segment; twice if it comes twice in it."""
-    for batch in batches:
-        for _, _, _, anchors, _, twice in segments(*_flat(batch.column("text"))):
-            yield pa.record_batch({"anchor": np.concatenate((anchors, anchors[twice])).view(np.int64)})
-
-
 def _marks(bits: pd.DataFrame) -> pd.DataFrame:
     """One part of the bitmap, from the distinct bits to set in it."""
     part = np.zeros(1 << (_MAP_BITS - _PART_BITS), bool)
@@ -144,6 +137,12 @@ def _place_hashes(document: np.ndarray, part: np.ndarray, start: np.ndarray) ->
     return out
 
 
+def _unmarked_dropped(batch: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
+    """The texts whose place is marked."""
+    document, part = (batch.column(name).to_numpy() for name in ("document", "part"))
+    return batch.filter(pa.array(_is_marked(bitmap, _place_hashes(document, part, np.zeros(len(batch))))))
+
+
 def _hashed_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         places = (batch[name].to_numpy(np.int64) for name in ("document", "part", "start"))
@@ -211,11 +210,25 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     ``text`` (not null). Texts without such ranges have no row.
     """
     context, place = documents.sparkSession.sparkContext, F.struct("document", "part", "start")
-    anchors = documents.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    repeated = context.broadcast(_bitmap(anchors.select("anchor")))
+    texts = checkpoint(documents.select(
+        "document", "part", F.lit(0).cast("long").alias("start"),
+        (F.octet_length("text") - (WINDOW - 1)).cast("long").alias("count"), F.sha2("text", 256).alias("content"),
+    ).where("count > 0"))
+    first_texts = texts.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    equal_texts = _later_places(texts, ["content"], first_texts.where("n > 1"))
+    distinct = context.broadcast(_bitmap(first_texts.select("first.*").mapInPandas(_hashed_places, "place long")))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, found, _, twice in segments(*_flat(_unmarked_dropped(batch, distinct.value).column("text"))):
+                yield pa.record_batch({"anchor": np.concatenate((found, found[twice])).view(np.int64)})
+
+    often = documents.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    repeated = context.broadcast(_bitmap(often.select("anchor")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = _unmarked_dropped(batch, distinct.value)
             data, offsets = _flat(batch.column("text"))
             document, part = (batch.column(name).to_numpy() for name in ("document", "part"))
             for found in segments(data, offsets):
@@ -241,6 +254,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = _unmarked_dropped(batch, distinct.value)
             data, offsets = _flat(batch.column("text"))
             document, part = (batch.column(name).to_numpy() for name in ("document", "part"))
             for text, first, count, anchor, _, _ in segments(data, offsets):
@@ -259,7 +273,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         few.repartition("anchor").sortWithinPartitions("anchor", "document", "part", "start")
         .mapInArrow(_settle, f"{_PLACE}, count long")
     )
-    covered = copies.select("document", "part", "start", "count").union(runs)
+    covered = equal_texts.select(*runs.columns).union(copies.select(*runs.columns)).union(runs)
     if n_large:
         many = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_semi")
         single = many.mapInArrow(_single_windows, f"{_PLACE}, window long")
