@@ -135,7 +135,7 @@ def site_retry_profile(spark: SparkSession, location: str) -> DataFrame:
     shows how much a site's answers depend on the retry budget: URLs in '4+'
     are lost at three attempts, 'never' at any budget.
     """
-    decisions = C.first_decisions(_log(spark, location))
+    decisions = C.first_decisions(_log(spark, location), check_bodies=False)
     bucket = (
         F.when(F.col("decided_attempt").isNull(), "never")
         .when(F.col("decided_attempt") >= 4, "4+")

@@ -44,25 +44,27 @@ def quarantined_attempts(log: DataFrame) -> DataFrame:
     return log.where(~valid_attempts(log)).select("fetch_id", "url", "attempt", reason.alias("reason"))
 
 
-def first_decisions(log: DataFrame) -> DataFrame:
+def first_decisions(log: DataFrame, check_bodies: bool = True) -> DataFrame:
     """Per URL: the first decisive attempt (status 200 or 404) and its record, or nulls.
 
     Columns: url, decided_attempt, status_code, fetch_id, has_body (the deciding
     record's body is non-empty). One row per URL of the log. The body column is
     read once here, only for its length; bodies themselves are joined back later
-    for the URLs a job needs.
+    for the URLs a job needs. Without ``check_bodies`` the body column is not read
+    at all and has_body is null, which is enough for jobs that only count outcomes.
     """
+    has_body = F.coalesce(F.length("content") > 0, F.lit(False)) if check_bodies else F.lit(None).cast("boolean")
     heads = (
         log.where(valid_attempts(log))
         .groupBy("url", "attempt")
-        .agg(F.min(F.struct("fetch_id", "status_code", (F.length("content") > 0).alias("has_body"))).alias("head"))
+        .agg(F.min(F.struct("fetch_id", "status_code", has_body.alias("has_body"))).alias("head"))
     )
     decisive = F.col("head.status_code").isin(*DECISIVE)
     decision = F.struct(
         F.col("attempt"),
         F.col("head.status_code").alias("status_code"),
         F.col("head.fetch_id").alias("fetch_id"),
-        F.coalesce(F.col("head.has_body"), F.lit(False)).alias("has_body"),
+        F.col("head.has_body").alias("has_body"),
     )
     return heads.groupBy("url").agg(F.min(F.when(decisive, decision)).alias("d")).select(
         "url",
@@ -81,7 +83,7 @@ def outcome_under(decided_attempt: Column, status_code: Column, max_retries: Col
 
 def resolve_responses(log: DataFrame, max_retries: int = 3) -> DataFrame:
     """One outcome per URL: url, outcome, decided_attempt, status_code."""
-    d = first_decisions(log)
+    d = first_decisions(log, check_bodies=False)
     r = F.lit(max_retries)
     outcome = outcome_under(F.col("decided_attempt"), F.col("status_code"), r)
     decided = outcome != "failed"

@@ -4,6 +4,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from crawlframe.plans import standard
 
 
@@ -25,6 +27,12 @@ def test_pages_are_parsed_once_after_the_keyword_filter(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [standard.resolve_responses, standard.site_crawl_report, standard.site_retry_profile])
+def test_outcome_reports_do_not_read_bodies(spark, data_dir, job):
+    scans = [line for line in plan_text(job(spark, os.path.join(data_dir, "sf0.001"))).splitlines() if "attempt" in line and "ReadSchema" in line]
+    assert scans and not any("content:" in line for line in scans)
+
+
 def test_directory_does_not_depend_on_partitioning(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     before = spark.conf.get("spark.sql.shuffle.partitions")
