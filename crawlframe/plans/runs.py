@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlframe.session import checkpoint
+from crawlframe.sources.postal import read_postal_codes
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -93,3 +96,15 @@ def saved_search_runs(searches: DataFrame) -> DataFrame:
             "max_detail_pages",
         )
     )
+
+
+def with_usable_postal_list(runs: DataFrame, postal_lines: DataFrame) -> DataFrame:
+    """The runs that can be answered: without a postal list, or with one that holds a code."""
+    usable = read_postal_codes(postal_lines).select(F.col("list_id").alias("postal_list_id")).distinct()
+    listed = runs.join(usable, "postal_list_id", "left_semi")
+    return listed.unionByName(runs.where(F.col("postal_list_id").isNull()))
+
+
+def numbered_questions(questions: DataFrame) -> DataFrame:
+    """The distinct ``questions`` with a ``run_id`` each, so that searches saved twice are answered once."""
+    return checkpoint(questions.distinct().withColumn("run_id", F.monotonically_increasing_id()))

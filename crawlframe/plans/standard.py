@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from crawlframe.operators import pages as P
 from crawlframe.operators import sitemaps as S
 from crawlframe.operators import url_filters as UF
-from crawlframe.operators.records import order_records, page_keyword_filter, postal_filter
+from crawlframe.operators.records import business_key, order_records, page_keyword_filter, postal_filter
 from crawlframe.plans import reports as R
 from crawlframe.plans.crawl_index import CrawlIndex
 from crawlframe.plans.directory import DirectoryPipeline
-from crawlframe.plans.runs import DirectoryQuery, query_runs, saved_search_runs, site_runs
+from crawlframe.plans.runs import DirectoryQuery, query_runs, saved_search_runs, site_runs, with_usable_postal_list
 from crawlframe.schemas import CONTACT_FIELDS, RECORD_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint, work_path
+from crawlframe.session import broadcast_if_small, checkpoint, resumable_path, work_path
 from crawlframe.sinks import export_csv, read_export, write_partitioned
 from crawlframe.sources import crawl as C
 from crawlframe.sources import tables as T
@@ -563,20 +563,11 @@ def orphan_detail_pages(spark: SparkSession, location: str) -> DataFrame:
 def cross_url_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Businesses listed under several URLs of one directory.
 
-    A business is identified by its name (case-folded, white space collapsed)
-    together with its white-space-free phone number, or with its zipcode when
-    there is no phone. One row per listing URL of a business found under two
-    or more URLs: site_id, business_key, listings, source_url, name, zipcode, phone.
+    Listings belong together when their ``business_key`` is the same. One row per
+    listing URL of a business found under two or more URLs: site_id,
+    business_key, listings, source_url, name, zipcode, phone.
     """
-    from crawlframe.functions.text import remove_whitespace
-
-    dump = directory_dump(spark, location)
-    name = F.lower(F.regexp_replace(F.col("name"), r"(?U)\s+", " "))
-    contact = F.coalesce(
-        F.when(F.col("phone").isNotNull(), F.concat(F.lit("tel:"), remove_whitespace(F.col("phone")))),
-        F.when(F.col("zipcode").isNotNull(), F.concat(F.lit("zip:"), remove_whitespace(F.col("zipcode")))),
-    )
-    keyed = dump.withColumn("business_key", F.when(F.col("name").isNotNull() & contact.isNotNull(), F.concat_ws("|", name, contact)))
+    keyed = directory_dump(spark, location).withColumn("business_key", business_key())
     keyed = keyed.where(F.col("business_key").isNotNull())
     counts = keyed.groupBy("site_id", "business_key").agg(F.count(F.lit(1)).alias("listings")).where(F.col("listings") >= 2)
     return keyed.join(counts, ["site_id", "business_key"]).select(
@@ -585,12 +576,15 @@ def cross_url_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def saved_search_pipeline(spark: SparkSession, location: str) -> tuple[DirectoryPipeline, DataFrame]:
-    """Pipeline over the runnable saved searches, and the quarantine of the others."""
+    """Pipeline over the runnable saved searches, and the quarantine of the others.
+
+    A search without a postal list runs without a postal filter; one whose list
+    is unknown or holds no code is quarantined.
+    """
     searches = T.read_searches(spark, location)
     lines = T.read_postal_lines(spark, location)
-    usable = read_postal_codes(lines).select("list_id").distinct()
     runs = saved_search_runs(searches)
-    ok = runs.join(usable.withColumnRenamed("list_id", "postal_list_id"), "postal_list_id", "left_semi")
+    ok = with_usable_postal_list(runs, lines)
     quarantine = runs.join(ok.select("run_id"), "run_id", "left_anti").select(
         F.col("run_id").alias("search_id"), F.lit("no_postal_codes").alias("reason")
     )
@@ -601,24 +595,24 @@ def saved_search_pipeline(spark: SparkSession, location: str) -> tuple[Directory
 def run_saved_searches(spark: SparkSession, location: str, output_path: str | None = None) -> DataFrame:
     """Every usable saved search in one job; results partitioned by search_id.
 
-    Searches whose partition already exists at ``output_path`` are not run
-    again, so a rerun after a stop only adds the missing ones.
+    Searches already finished at ``output_path`` are not run again, so a rerun
+    after a stop only adds the missing ones. Without a path, reruns over the same
+    input files share one below the shared folder.
     """
-    from crawlframe.streaming.progress import finished_partitions, mark_finished
+    from crawlframe.streaming.progress import finished_partitions, read_search_results, write_search_results
 
-    path = output_path or work_path(spark, "saved_searches")
+    path = output_path or resumable_path(
+        spark, "saved_searches", _log(spark, location), T.read_sites(spark, location),
+        T.read_postal_lines(spark, location), T.read_searches(spark, location),
+    )
     p, quarantine = saved_search_pipeline(spark, location)
     quarantine.write.mode("overwrite").parquet(path + "_quarantine")
     done = finished_partitions(spark, path)
     p.runs_only = p.runs_only.join(done, "run_id", "left_anti")
     pending = checkpoint(p.runs_only.select("run_id"))
     results = p.answer().withColumnRenamed("run_id", "search_id")
-    # A search whose rows were written before a stop, but not marked, has its partition replaced.
-    writer = results.sortWithinPartitions("search_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("search_id").parquet(path)
-    mark_finished(pending, path)
-    schema = "search_id long, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
-    return spark.read.schema(schema).parquet(path).select("search_id", *RECORD_FIELDS)
+    write_search_results(results, pending, path)
+    return read_search_results(spark, path)
 
 
 def search_funnel(spark: SparkSession, location: str) -> DataFrame:

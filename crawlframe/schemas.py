@@ -19,6 +19,8 @@ FETCH_SCHEMA = T.StructType(
     ]
 )
 
+REVISIT_SCHEMA = T.StructType([*FETCH_SCHEMA.fields, T.StructField("final_url", T.StringType())])
+
 SITE_SCHEMA = T.StructType(
     [
         T.StructField("site_id", T.IntegerType()),

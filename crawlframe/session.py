@@ -61,6 +61,22 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "crawlframe-out", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def resumable_path(spark: SparkSession, name: str, *inputs: DataFrame) -> str:
+    """The folder below the shared root where ``name`` keeps its output for these input files.
+
+    A rerun over unchanged files gets the same folder and can go on there; a new,
+    removed or rewritten file leads to another one. The files' names, sizes and
+    times are reduced in Spark, without reading any data column.
+    """
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    versions = []
+    for table in inputs:
+        files = table.select(file.alias("file")).distinct()
+        row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()
+        versions.append(f"{row[0]}:{row[1]}")
+    return os.path.join(shared_root(spark), "crawlframe-out", f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(versions)).hex}")
+
+
 def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialise ``df`` as a Parquet table in the shared folder; return it read back and observed metrics.
 

@@ -95,26 +95,27 @@ def resolve_responses(log: DataFrame, max_retries: int = 3) -> DataFrame:
     )
 
 
-def ok_bodies(log: DataFrame, decisions: DataFrame, partitions: int | None = None) -> DataFrame:
+def ok_bodies(log: DataFrame, decisions: DataFrame, partitions: int | None = None,
+              columns: tuple[str, ...] = ("content_type", "content")) -> DataFrame:
     """Bodies of URLs whose first decisive attempt is a 200 with a non-empty body.
 
     ``decisions`` is ``first_decisions`` of the log, or any subset of its rows
     (to fetch only the bodies a job needs). Columns: url, decided_attempt,
-    fetch_id, content_type, content. The number of attempts a query allows is
+    fetch_id and the log's ``columns``. The number of attempts a query allows is
     applied later through ``decided_attempt``. ``partitions`` spreads the
     bodies over that many tasks by (url, fetch_id), which the removal of
     redelivered copies then reuses without a second shuffle.
     """
     ok = decisions.where((F.col("status_code") == 200) & F.col("has_body")).select("url", "decided_attempt", "fetch_id")
     bodies = log.where(valid_attempts(log) & (F.col("status_code") == 200)).select(
-        "url", "fetch_id", "content_type", "content"
+        "url", "fetch_id", *columns
     )
     joined = ok.join(bodies, ["url", "fetch_id"])
     if partitions is not None:
         joined = joined.repartition(partitions, "url", "fetch_id")
     # Redelivered copies of the deciding record are identical; keep one. A url has one
     # deciding fetch_id, so deduplicating on the join keys needs no shuffle of its own.
-    return joined.dropDuplicates(["url", "fetch_id"]).select("url", "decided_attempt", "fetch_id", "content_type", "content")
+    return joined.dropDuplicates(["url", "fetch_id"]).select("url", "decided_attempt", "fetch_id", *columns)
 
 
 def decoded(content: Column) -> Column:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.schemas import FETCH_SCHEMA, POSTAL_LINE_SCHEMA, SEARCH_SCHEMA, SITE_SCHEMA
+from crawlframe.schemas import FETCH_SCHEMA, POSTAL_LINE_SCHEMA, REVISIT_SCHEMA, SEARCH_SCHEMA, SITE_SCHEMA
 
 
 def _path(location: str, table: str) -> str:
@@ -18,6 +18,11 @@ def read_fetches(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(FETCH_SCHEMA).parquet(_path(location, "fetches"))
 
 
+def read_revisits(spark: SparkSession, location: str) -> DataFrame:
+    """The fetch log of a later, partial crawl; ``final_url`` is the address that answered after redirects."""
+    return spark.read.schema(REVISIT_SCHEMA).parquet(_path(location, "revisits"))
+
+
 def read_sites(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(SITE_SCHEMA).parquet(_path(location, "sites"))
 

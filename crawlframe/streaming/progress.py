@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlframe.schemas import RECORD_FIELDS
 from crawlframe.session import read_or_create
 
 
@@ -19,3 +20,19 @@ def finished_partitions(spark: SparkSession, output_path: str) -> DataFrame:
 def mark_finished(run_ids: DataFrame, output_path: str) -> None:
     """Record ``run_ids`` as committed; written only after their results are written."""
     run_ids.select("run_id").write.mode("append").parquet(_marker_path(output_path))
+
+
+def write_search_results(results: DataFrame, pending: DataFrame, path: str) -> None:
+    """Write the rows of the ``pending`` searches (run_id), one partition per search_id, and mark them committed.
+
+    A search whose rows were written before a stop, but not marked, has its partition replaced.
+    """
+    writer = results.sortWithinPartitions("search_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("search_id").parquet(path)
+    mark_finished(pending, path)
+
+
+def read_search_results(spark: SparkSession, path: str) -> DataFrame:
+    """search_id and the record fields of every search written to ``path``."""
+    schema = "search_id long, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
+    return read_or_create(spark, path, schema, partition_by="search_id").select("search_id", *RECORD_FIELDS)
