@@ -22,7 +22,7 @@ from crawlframe.plans.crawl_index import CrawlIndex
 from crawlframe.plans.directory import DirectoryPipeline
 from crawlframe.plans.runs import DirectoryQuery, query_runs, saved_search_runs, site_runs, with_usable_postal_list
 from crawlframe.schemas import CONTACT_FIELDS, RECORD_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint, resumable_path, work_path
+from crawlframe.session import broadcast_if_small, checkpoint, read_or_create, resumable_path, work_path
 from crawlframe.sinks import export_csv, read_export, write_partitioned
 from crawlframe.sources import crawl as C
 from crawlframe.sources import tables as T
@@ -97,7 +97,7 @@ def _single(df: DataFrame) -> DataFrame:
 def read_crawl(spark: SparkSession, location: str) -> DataFrame:
     """Clean attempts, one per fetch_id; invalid rows are written to a quarantine table."""
     log = _log(spark, location)
-    C.quarantined_attempts(log).write.mode("overwrite").parquet(work_path(spark, "read_crawl_quarantine"))
+    C.quarantined_attempts(log).write.parquet(work_path(spark, "read_crawl_quarantine"))
     return C.read_crawl(log)
 
 
@@ -112,7 +112,7 @@ def decode_pages(spark: SparkSession, location: str) -> DataFrame:
 def undecodable_pages(spark: SparkSession, location: str) -> DataFrame:
     """ok pages that are not valid UTF-8; also written as a quarantine table."""
     out = checkpoint(C.undecodable_pages(_bodies(spark, location), ATTEMPTS))
-    out.write.mode("overwrite").parquet(work_path(spark, "undecodable_pages"))
+    out.write.parquet(work_path(spark, "undecodable_pages"))
     return out
 
 
@@ -160,7 +160,7 @@ def approx_distinct_urls_per_site(spark: SparkSession, location: str) -> DataFra
 def read_postal_codes_job(spark: SparkSession, location: str) -> DataFrame:
     """Codes of every list; lists without any code are written to an error table."""
     lines = T.read_postal_lines(spark, location)
-    empty_postal_lists(lines).write.mode("overwrite").parquet(work_path(spark, "postal_list_errors"))
+    empty_postal_lists(lines).write.parquet(work_path(spark, "postal_list_errors"))
     return read_postal_codes(lines)
 
 
@@ -221,7 +221,7 @@ def sitemap_errors(spark: SparkSession, location: str) -> DataFrame:
     )
     out = joined.select("site_id", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
     out = checkpoint(out)
-    out.write.mode("overwrite").parquet(work_path(spark, "sitemap_errors"))
+    out.write.parquet(work_path(spark, "sitemap_errors"))
     return out
 
 
@@ -451,8 +451,8 @@ def answer_query(log: DataFrame, sites: DataFrame, postal_lines: DataFrame, quer
     """The directory answer for one query over crawl tables, ordered by source_url.
 
     Fails before any work when the query's postal list holds no code. Writes
-    the CSV export and the run's crawl report (to the given paths, or below the
-    shared folder) and returns the records.
+    the CSV export and the run's crawl report (to the given new folders, or below
+    the shared folder) and returns the records.
     """
     spark = log.sparkSession
     if query.postal_list_id is not None:
@@ -461,7 +461,7 @@ def answer_query(log: DataFrame, sites: DataFrame, postal_lines: DataFrame, quer
     p = DirectoryPipeline(log, sites, query_runs(spark, [query]), postal_lines, index=index)
     records = checkpoint(_single(p.answer()))
     export_csv(records, export_path or work_path(spark, "find_businesses_csv"))
-    _single(R.crawl_report(p)).write.mode("overwrite").parquet(report_path or work_path(spark, "crawl_report"))
+    _single(R.crawl_report(p)).write.parquet(report_path or work_path(spark, "crawl_report"))
     return records.orderBy("source_url")
 
 
@@ -606,7 +606,8 @@ def run_saved_searches(spark: SparkSession, location: str, output_path: str | No
         T.read_postal_lines(spark, location), T.read_searches(spark, location),
     )
     p, quarantine = saved_search_pipeline(spark, location)
-    quarantine.write.mode("overwrite").parquet(path + "_quarantine")
+    set_aside = read_or_create(spark, path + "_quarantine", "search_id long, reason string").select("search_id")
+    quarantine.join(set_aside, "search_id", "left_anti").write.mode("append").parquet(path + "_quarantine")
     done = finished_partitions(spark, path)
     p.runs_only = p.runs_only.join(done, "run_id", "left_anti")
     pending = checkpoint(p.runs_only.select("run_id"))

@@ -126,7 +126,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000, known_rows: int |
     return df
 
 
-def read_or_create(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
+def read_or_create(spark: SparkSession, path: str, schema: str, *partition_by: str) -> DataFrame:
     """The Parquet table at ``path``, created empty first when it does not exist yet.
 
     Appending an empty frame creates the folder on a first run and adds no rows
@@ -134,7 +134,7 @@ def read_or_create(spark: SparkSession, path: str, schema: str, partition_by: st
     depend on a failed read to learn that a table is new.
     """
     writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -5,15 +5,16 @@ partitioned by batch id: the first record of each (url, attempt) and the
 bodies of the detail pages the query can use. The URLs touched by the batch
 are then re-resolved from all batches so far, their pages re-extracted, and
 the result merged into the business table by source_url: copy-on-write over
-hash buckets of source_url, so a batch rewrites only the buckets it touches
-and the table never holds a key twice. Every step overwrites only its own
-batch's partition or the touched buckets, so replaying a batch after a stop
-gives the same table.
+hash buckets of source_url, so a batch writes only the buckets it touches
+and the table never holds a key twice. Nothing is replaced in place: a bucket's
+latest committed version counts, so replaying a batch after a stop gives the
+same table. Superseded versions stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,11 +24,11 @@ from crawlframe.operators import pages as P
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.operators.url_filters import detail_url_filter
 from crawlframe.schemas import RECORD_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, read_or_create
+from crawlframe.session import broadcast_if_small, checkpoint_counted, read_or_create
 from crawlframe.sources.crawl import DECISIVE, decoded
 
 BUCKETS = 64
-PROGRESS_SCHEMA = "batch_id long, logged_at timestamp, fetch_id long"
+PROGRESS_SCHEMA = "batch_id long, logged_at timestamp, fetch_id long, version string"
 
 
 class IncrementalBusinessTable:
@@ -51,21 +52,28 @@ class IncrementalBusinessTable:
 
     # -- storage helpers ---------------------------------------------------
     @staticmethod
-    def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    def _append(df: DataFrame, path: str, *columns: str) -> None:
+        df.write.mode("append").partitionBy(*columns).parquet(path)
 
     @staticmethod
-    def _read(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> DataFrame:
-        return read_or_create(spark, path, schema, partition_by)
+    def _read(spark: SparkSession, path: str, schema: str, *partition_by: str) -> DataFrame:
+        return read_or_create(spark, path, schema, *partition_by)
 
     def last_commit(self, spark: SparkSession) -> Row | None:
         """``batch_id`` of the last committed batch, and ``logged_at`` and ``fetch_id`` of its last log record."""
         return self._read(spark, self.progress_path, PROGRESS_SCHEMA).orderBy(F.desc("batch_id")).first()
 
+    def _current(self, spark: SparkSession) -> DataFrame:
+        """The record fields and ``bucket`` of the latest committed version of each bucket."""
+        schema = ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int, version string"
+        rows = self._read(spark, self.table_path, schema, "bucket", "version")
+        commits = self._read(spark, self.progress_path, PROGRESS_SCHEMA).select("version", "batch_id")
+        versions = rows.select("bucket", "version").distinct().join(commits, "version")
+        latest = versions.groupBy("bucket").agg(F.max(F.struct("batch_id", "version"))["version"].alias("version"))
+        return rows.where(F.col("source_url").isNotNull()).join(latest, ["bucket", "version"]).select(*RECORD_FIELDS, "bucket")
+
     def table(self, spark: SparkSession) -> DataFrame:
-        schema = ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int"
-        rows = self._read(spark, self.table_path, schema, "bucket")
-        return rows.where(F.col("source_url").isNotNull()).select(*RECORD_FIELDS)
+        return self._current(spark).select(*RECORD_FIELDS)
 
     # -- one batch -----------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int, logged_at: datetime | None = None, fetch_id: int | None = None) -> None:
@@ -87,12 +95,13 @@ class IncrementalBusinessTable:
             .dropDuplicates(["fetch_id"])
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        self._overwrite_partition(heads, self.heads_path, "batch_id")
-        self._overwrite_partition(bodies, self.bodies_path, "batch_id")
-        # The URLs this batch touched, read back from the partition just written.
+        self._append(heads, self.heads_path, "batch_id")
+        self._append(bodies, self.bodies_path, "batch_id")
+        # The URLs this batch touched, read back from its partition.
         touched = spark.read.parquet(self.heads_path).where(F.col("batch_id") == batch_id).select("url").distinct()
-        self._merge(spark, touched, batch_id)
-        spark.createDataFrame([(batch_id, logged_at, fetch_id)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
+        version = f"v{uuid.uuid4().hex}"
+        self._merge(spark, touched, batch_id, version)
+        spark.createDataFrame([(batch_id, logged_at, fetch_id, version)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def _records_for(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> DataFrame:
         heads = spark.read.parquet(self.heads_path).where(F.col("batch_id") <= batch_id).join(touched, "url", "left_semi")
@@ -116,18 +125,16 @@ class IncrementalBusinessTable:
         codes = broadcast_if_small(self.codes_table, known_rows=self.code_count)
         return postal_filter(records, codes).select(*RECORD_FIELDS)
 
-    def _merge(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
+    def _merge(self, spark: SparkSession, touched: DataFrame, batch_id: int, version: str) -> None:
         bucket = (F.pmod(F.xxhash64("source_url"), F.lit(BUCKETS))).cast("int")
         fresh = self._records_for(spark, touched, batch_id).withColumn("bucket", bucket)
         touched_keys = touched.select(F.col("url").alias("source_url")).withColumn("bucket", bucket)
         buckets = touched_keys.select("bucket").distinct()
-        current = self._read(spark, self.table_path, ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", bucket int", "bucket")
-        current = current.where(F.col("source_url").isNotNull())
-        kept = current.join(buckets, "bucket", "left_semi").join(touched_keys, ["bucket", "source_url"], "left_anti")
-        # A row without a URL marks every touched bucket, so that one left without records also replaces its old file.
+        kept = self._current(spark).join(buckets, "bucket", "left_semi").join(touched_keys, ["bucket", "source_url"], "left_anti")
+        # A row without a URL marks every touched bucket, so that one left without records has a new version too.
         marks = buckets.select(*(F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS), "bucket")
-        merged = checkpoint(kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")).unionByName(marks))
-        self._overwrite_partition(merged, self.table_path, "bucket")
+        merged = kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")).unionByName(marks)
+        self._append(merged.withColumn("version", F.lit(version)), self.table_path, "bucket", "version")
 
 
 def run_incremental(table: IncrementalBusinessTable, log: DataFrame, hours: int = 24) -> DataFrame:

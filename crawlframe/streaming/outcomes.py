@@ -6,7 +6,7 @@ copies (same fetch_id, identical row) leave that minimum unchanged, and a late
 record counts by its attempt number whenever it arrives, so the state after
 the whole stream equals the batch resolution. Each micro-batch's updated URLs
 are appended to a changelog partitioned by batch id (a replayed batch
-overwrites its own partition), and per-site deltas are derived from the URLs'
+adds the same rows again, which count once), and per-site deltas are derived from the URLs'
 previous outcomes, so running site counts never count a URL twice.
 """
 
@@ -86,8 +86,7 @@ class OutcomeChangelog:
     def _write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(path)
         )
@@ -124,8 +123,8 @@ class OutcomeChangelog:
         return latest.select("url", "o.outcome", "o.decided_attempt", "o.status_code")
 
     def site_counts(self, spark: SparkSession) -> DataFrame:
-        """Running per-site URL counts by outcome: the sum of all committed deltas."""
-        deltas = spark.read.parquet(self.deltas)
+        """Running per-site URL counts by outcome: the sum of all deltas, those of a replayed batch once."""
+        deltas = spark.read.parquet(self.deltas).dropDuplicates(["batch_id", "site_id", "outcome"])
         return (
             deltas.groupBy("site_id", "outcome").agg(F.sum("delta").cast("long").alias("urls")).where(F.col("urls") > 0)
         )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.schemas import RECORD_FIELDS
 from crawlframe.session import read_or_create
@@ -14,25 +17,27 @@ def _marker_path(output_path: str) -> str:
 
 def finished_partitions(spark: SparkSession, output_path: str) -> DataFrame:
     """run_id of every unit already committed to ``output_path`` (none before the first commit)."""
-    return read_or_create(spark, _marker_path(output_path), "run_id long").select("run_id").distinct()
+    return _commits(spark, output_path).select("run_id").distinct()
 
 
-def mark_finished(run_ids: DataFrame, output_path: str) -> None:
-    """Record ``run_ids`` as committed; written only after their results are written."""
-    run_ids.select("run_id").write.mode("append").parquet(_marker_path(output_path))
+def _commits(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_or_create(spark, _marker_path(output_path), "run_id long, version string")
 
 
 def write_search_results(results: DataFrame, pending: DataFrame, path: str) -> None:
     """Write the rows of the ``pending`` searches (run_id), one partition per search_id, and mark them committed.
 
-    A search whose rows were written before a stop, but not marked, has its partition replaced.
+    Each call writes a version of its own, which the marks name. Rows written before a stop, but not marked, never count.
     """
-    writer = results.sortWithinPartitions("search_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("search_id").parquet(path)
-    mark_finished(pending, path)
+    version = F.lit(f"v{uuid.uuid4().hex}").alias("version")
+    rows = results.select("*", version).sortWithinPartitions("search_id")
+    rows.write.mode("append").partitionBy("search_id", "version").parquet(path)
+    pending.select("run_id", version).write.mode("append").parquet(_marker_path(path))
 
 
 def read_search_results(spark: SparkSession, path: str) -> DataFrame:
-    """search_id and the record fields of every search written to ``path``."""
-    schema = "search_id long, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
-    return read_or_create(spark, path, schema, partition_by="search_id").select("search_id", *RECORD_FIELDS)
+    """search_id and the record fields of every search committed to ``path``."""
+    schema = "search_id long, version string, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
+    marks = _commits(spark, path).withColumnRenamed("run_id", "search_id")
+    rows = read_or_create(spark, path, schema, "search_id", "version")
+    return rows.join(marks, ["search_id", "version"], "left_semi").select("search_id", *RECORD_FIELDS)
