@@ -145,7 +145,26 @@ def test_repeated_line_runs_equal_a_plain_search(spark, odd, least):
             seen.add(run)
         expected[i] = "\n".join(x for p, x in enumerate(lines) if p not in gone)
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, texts), least).collect()} == expected
-    assert line_dedup.without_repeated_lines(odd).where("n_removed > 0").count() == 0
+    assert [r.doc_id for r in line_dedup.without_repeated_lines(odd).where("n_removed > 0").collect()] == [4]
+
+
+@pytest.mark.parametrize("least", [3, 5])
+def test_few_repeated_lines_with_many_words_go_too(spark, least):
+    pick = random.Random(least)
+    texts = ["\n".join(pick.choice(["a", "b c", "d e f", "g h i j k l", "m", "天地玄黃 宇宙"]) for _ in range(pick.randrange(1, 9))) for _ in range(30)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for p, n in ((p, n) for p in range(len(lines)) for n in range(1, min(least, len(lines) - p) + 1)):
+            run = tuple(lines[p : p + n])
+            if n == least or sum(6 if "天" in line else len(line.split()) for line in run) >= 6:
+                gone |= set(range(p, p + n)) if run in seen else set()
+                seen.add(run)
+        expected[i] = "\n".join(x for p, x in enumerate(lines) if p not in gone)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, texts), least, 6).collect()} == expected
+    passage = prose(1, 60)
+    kept = line_dedup.without_repeated_lines(documents(spark, [passage, passage, "short", "short"])).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: passage, 1: "", 2: "short", 3: "short"}
 
 
 def test_top_k_equals_a_full_comparison(spark):
