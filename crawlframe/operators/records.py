@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.functions.text import WS, remove_whitespace, strip
+from crawlframe.functions.text import WS, composed, remove_whitespace, strip
 from crawlframe.operators.ranking import global_rank
 from crawlframe.schemas import RECORD_FIELDS
 
@@ -46,11 +46,11 @@ def order_records(records: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
 def business_key() -> Column:
     """What makes two listings the same business: its name and a phone number, or its zipcode without one.
 
-    Names are compared lower-cased with white space collapsed. A phone number is
+    Names are compared lower-cased with white space collapsed and accents composed. A phone number is
     its last nine digits, so that "+41 22 123 45 67" and "022 123 45 67" agree;
     one without any digit counts as none. Null without a name or without both contacts.
     """
-    name = F.lower(strip(F.regexp_replace("name", rf"(?U){WS}+", " ")))
+    name = composed(F.lower(strip(F.regexp_replace("name", rf"(?U){WS}+", " "))))
     digits = F.right(F.regexp_replace("phone", r"\D", ""), F.lit(9))
     contact = F.coalesce(
         F.when(digits != "", F.concat(F.lit("tel:"), digits)),

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.operators.records import business_key
 from crawlframe.plans import diagnostics, revisits
 from crawlframe.schemas import POSTAL_LINE_SCHEMA, SEARCH_SCHEMA
 from crawlframe.streaming.progress import finished_partitions, read_search_results, write_search_results
@@ -100,3 +101,9 @@ def test_search_results_of_a_stopped_write_never_count(spark):
     assert read_search_results(spark, path).count() == 0 and finished_partitions(spark, path).count() == 0
     write_search_results(row, searches, path)
     assert read_search_results(spark, path).count() == 1 and finished_partitions(spark, path).count() == 1
+
+
+def test_names_that_differ_in_accent_form_only_are_one_business(spark):
+    rows = [("Caf\u00e9 \u00c9toile", "022 100 00 01", None), ("Cafe\u0301 E\u0301toile", "+41 22 100 00 01", None), ("Cafe Etoile", "022 100 00 01", None)]
+    keys = [r[0] for r in spark.createDataFrame(rows, "name string, phone string, zipcode string").select(business_key()).collect()]
+    assert keys[0] == keys[1] != keys[2]
