@@ -28,9 +28,9 @@ GROUP = 1000
 _SPAN = WINDOW - ANCHOR + 1
 _CHUNK = 1 << 17
 _ODD = 0x9E3779B97F4A7C15
-#: Hashes are marked in a bitmap of 2^_MAP_BITS bits, made in 2^_PART_BITS parts. Its size is fixed: with very many hashes
-#: it lets more needless candidates pass, and loses none.
-_MAP_BITS, _PART_BITS = 27, 6
+#: Hashes are marked in a bitmap with 16 bits or more for each, made in parts of 2^_PART_BITS bits. It has between 2^27 and
+#: 2^30 bits (128 MB): with more hashes than that it lets more needless candidates pass, and loses none.
+_LEAST_MAP_BITS, _MOST_MAP_BITS, _PART_BITS = 27, 30, 21
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
 _POWERS, _INVERSES = (np.cumprod(np.full(_CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
 _PLACE = "document long, part long, start long"
@@ -102,23 +102,24 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
 
 def _marks(bits: pd.DataFrame) -> pd.DataFrame:
     """One part of the bitmap, from the distinct bits to set in it."""
-    part = np.zeros(1 << (_MAP_BITS - _PART_BITS), bool)
+    part = np.zeros(1 << _PART_BITS, bool)
     part[bits["bit"].to_numpy() & (len(part) - 1)] = True
     return pd.DataFrame({"part": [bits["part"].iloc[0]], "marks": [np.packbits(part).tobytes()]})
 
 
-def _bits(hashes: np.ndarray) -> list[np.ndarray]:
-    """The two bits that stand for each hash."""
-    return [((hashes >> np.uint64(shift)) & np.uint64((1 << _MAP_BITS) - 1)).astype(np.int64) for shift in (37, 10)]
+def _shifts(map_bits: int) -> tuple[int, int]:
+    """How far to shift a hash for each of the two bits that stand for it in a bitmap of 2^``map_bits`` bits."""
+    return 64 - map_bits, 64 - 2 * map_bits
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of ``hashes`` (one long column): 16 MB whatever the input."""
-    mask = F.lit((1 << _MAP_BITS) - 1)
-    both = F.array(*(F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND(mask) for shift in (37, 10)))
+def _bitmap(hashes: DataFrame, n: int) -> np.ndarray:
+    """A bitmap of ``hashes`` (one long column), of which there are ``n`` at most."""
+    map_bits = min(max((16 * n).bit_length(), _LEAST_MAP_BITS), _MOST_MAP_BITS)
+    mask = F.lit((1 << map_bits) - 1)
+    both = F.array(*(F.shiftrightunsigned(hashes.columns[0], shift).bitwiseAND(mask) for shift in _shifts(map_bits)))
     bits = hashes.select(F.explode(both).alias("bit")).distinct()
-    parts = bits.withColumn("part", F.shiftright("bit", _MAP_BITS - _PART_BITS)).groupBy("part").applyInPandas(_marks, "part long, marks binary")
-    bitmap = np.zeros((1 << _PART_BITS, 1 << (_MAP_BITS - _PART_BITS - 3)), np.uint8)
+    parts = bits.withColumn("part", F.shiftright("bit", _PART_BITS)).groupBy("part").applyInPandas(_marks, "part long, marks binary")
+    bitmap = np.zeros((1 << (map_bits - _PART_BITS), 1 << (_PART_BITS - 3)), np.uint8)
     for row in parts.collect():
         bitmap[row["part"]] = np.frombuffer(row["marks"], np.uint8)
     return bitmap.ravel()
@@ -126,7 +127,9 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
 
 def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the bitmap: surely so for those that are, and for few others."""
-    first, second = ((bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 for bit in _bits(hashes))
+    mask = np.uint64(8 * len(bitmap) - 1)
+    bits = (((hashes >> np.uint64(shift)) & mask).astype(np.int64) for shift in _shifts(int(mask).bit_length()))
+    first, second = ((bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 for bit in bits)
     return (first & second).astype(bool)
 
 
@@ -210,13 +213,13 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     ``text`` (not null). Texts without such ranges have no row.
     """
     context, place = documents.sparkSession.sparkContext, F.struct("document", "part", "start")
-    texts = checkpoint(documents.select(
+    texts, n_texts = checkpoint_counted(documents.select(
         "document", "part", F.lit(0).cast("long").alias("start"),
         (F.octet_length("text") - (WINDOW - 1)).cast("long").alias("count"), F.sha2("text", 256).alias("content"),
     ).where("count > 0"))
     first_texts = texts.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     equal_texts = _later_places(texts, ["content"], first_texts.where("n > 1"))
-    distinct = context.broadcast(_bitmap(first_texts.select("first.*").mapInPandas(_hashed_places, "place long")))
+    distinct = context.broadcast(_bitmap(first_texts.select("first.*").mapInPandas(_hashed_places, "place long"), n_texts))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +227,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                 yield pa.record_batch({"anchor": np.concatenate((found, found[twice])).view(np.int64)})
 
     often = documents.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    repeated = context.broadcast(_bitmap(often.select("anchor")))
+    repeated = context.broadcast(_bitmap(*checkpoint_counted(often.select("anchor"))))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,8 +252,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     unlike, _ = checkpoint_counted(
         firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("twice").alias("loops")).where("contents > 1 or loops")
     )
-    open_places = firsts.join(unlike.select("anchor"), "anchor").select("first.*").mapInPandas(_hashed_places, "place long")
-    opened = context.broadcast(_bitmap(open_places))
+    open_places, n_open = checkpoint_counted(firsts.join(unlike.select("anchor"), "anchor").select("first.*"))
+    opened = context.broadcast(_bitmap(open_places.mapInPandas(_hashed_places, "place long"), n_open))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,7 +270,11 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                 })
 
     large, n_large = checkpoint_counted(unlike.where(F.col("contents") > GROUP).select("anchor"))
-    pieces = checkpoint(documents.mapInArrow(contents, f"{_PLACE}, anchor long, bytes binary"))
+    # The bitmap spares most needless pieces the way here. The join drops the rest, so that an anchor brings each content once.
+    pieces = checkpoint(
+        documents.mapInArrow(contents, f"{_PLACE}, anchor long, bytes binary")
+        .join(open_places.hint("merge"), ["document", "part", "start"], "left_semi")
+    )
     few = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_anti")
     runs = (
         few.repartition("anchor").sortWithinPartitions("anchor", "document", "part", "start")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlframe.llm import decontamination as D
 from crawlframe.llm import licence_scan as L
 from crawlframe.llm import line_dedup, quote_threads, repeated_bytes, shard_packing, simhash_dedup, source_mixing, toxicity, vector_search
+from crawlframe.session import checkpoint
 
 DOCUMENT = "doc_id long, text string, source string, shard string, size long"
 WORDS = "stone river paper light window garden copper morning signal harbour winter engine".split()
@@ -199,3 +200,19 @@ def test_repeated_bytes_equal_a_plain_search(spark, odd):
     assert {r.doc_id: (r.n_bytes, r.n_removed) for r in out} == expected
     removed = {r.doc_id: r.n_removed for r in repeated_bytes.without_repeated_bytes(odd).where("doc_id in (3, 4, 5)").collect()}
     assert removed[4] > 0 and removed[3] == removed[5] == 0
+
+
+def test_each_content_is_compared_once_however_full_the_bitmap(spark, monkeypatch):
+    shared, stored = prose(7, 60), []
+
+    def recorded(table):
+        stored.append(checkpoint(table))
+        return stored[-1]
+
+    monkeypatch.setattr(repeated_bytes, "_bitmap", lambda *_: np.full(1 << 24, 255, np.uint8))
+    monkeypatch.setattr(repeated_bytes, "checkpoint", recorded)
+    texts = [prose(100 + i, 20) + shared + prose(200 + i, 20) for i in range(20)]
+    out = {r.doc_id: r.n_removed for r in repeated_bytes.without_repeated_bytes(documents(spark, texts)).collect()}
+    assert out[0] == 0 and all(out[i] >= len(shared) for i in range(1, 20))
+    pieces = next(table for table in stored if "bytes" in table.columns)
+    assert 0 < pieces.count() == pieces.select("anchor", "bytes").distinct().count()
