@@ -32,7 +32,7 @@ _ODD = 0x9E3779B97F4A7C15
 #: 2^30 bits (128 MB): with more hashes than that it lets more needless candidates pass, and loses none.
 _LEAST_MAP_BITS, _MOST_MAP_BITS, _PART_BITS = 27, 30, 21
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
-_POWERS, _INVERSES = (np.cumprod(np.full(_CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
+_POWERS, _INVERSES = (np.cumprod(np.full(2 * _CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
 _PLACE = "document long, part long, start long"
 
 
@@ -77,15 +77,27 @@ def window_hashes(data: np.ndarray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *(_all_hashes(_sums(piece), WINDOW) for piece in pieces)])
 
 
+def _cuts(offsets: np.ndarray) -> np.ndarray:
+    """Where each text starts, and every ``_CHUNK`` bytes from there on."""
+    counts = -(-np.diff(offsets) // _CHUNK)
+    text = np.repeat(np.arange(len(counts)), counts)
+    return offsets[text] + _CHUNK * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+
+
 def segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The segments of texts that lie one behind the other in ``data``, in blocks.
 
     Each has the number of its text, its first window (a place in ``data``), its number of windows, the hashes of its
     anchor and of all its bytes, and whether the anchor comes twice in it. No window reaches into the next text.
+    A text has the same segments whatever stands around it, so that they are found again when texts are read in other batches.
     """
-    bounds = np.concatenate((offsets[:-1], np.maximum(offsets[1:] - (WINDOW - 1), offsets[:-1])))
-    for at in range(0, len(data) - WINDOW + 1, _CHUNK):
-        sums = _sums(data[at : at + _CHUNK + WINDOW - 1])
+    starts = _cuts(offsets)
+    bounds = np.concatenate((starts, np.maximum(offsets[1:] - (WINDOW - 1), offsets[:-1])))
+    blocks = starts[np.unique(starts // _CHUNK, return_index=True)[1]]  # each up to two chunks long
+    for at, end_of_block in zip(blocks, np.append(blocks[1:], len(data))):
+        if len(data) - at < WINDOW:
+            break
+        sums = _sums(data[at : end_of_block + WINDOW - 1])
         grams = _all_hashes(sums, ANCHOR)
         lowest = _lowest(grams, _SPAN)
         cuts = np.concatenate(([True], lowest[1:] != lowest[:-1], [True]))

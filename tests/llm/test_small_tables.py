@@ -216,3 +216,20 @@ def test_each_content_is_compared_once_however_full_the_bitmap(spark, monkeypatc
     assert out[0] == 0 and all(out[i] >= len(shared) for i in range(1, 20))
     pieces = next(table for table in stored if "bytes" in table.columns)
     assert 0 < pieces.count() == pieces.select("anchor", "bytes").distinct().count()
+
+
+def test_a_text_has_the_same_segments_in_any_batch():
+    texts = [prose(i, n).encode() for i, n in enumerate([9000, 3, 0, 30000, 12, 20000, 500, 0, 1])]
+
+    def found(batch):
+        data, offsets = np.frombuffer(b"".join(batch), np.uint8), np.cumsum([0, *map(len, batch)])
+        out = [[] for _ in batch]
+        for text, first, *rest in repeated_bytes.segments(data, offsets):
+            for t, *row in zip(text, first - offsets[text], *rest):
+                out[t].append(tuple(int(x) for x in row))
+        return out
+
+    together = found(texts)
+    assert together == [found([text])[0] for text in texts]
+    for text, rows in zip(texts, together):
+        assert [w for first, count, *_ in rows for w in range(first, first + count)] == list(range(len(text) - 99))
