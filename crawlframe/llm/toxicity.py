@@ -70,8 +70,8 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"]):
             (toxic if label else clean).update(_features(_WORD.findall((text or "").lower())))
-    words = list(toxic.keys() | clean.keys())
-    yield pd.DataFrame({"word": words, "n_toxic": [toxic[w] for w in words], "n_clean": [clean[w] for w in words]})
+    if words := list(toxic.keys() | clean.keys()):
+        yield pd.DataFrame({"word": words, "n_toxic": [toxic[w] for w in words], "n_clean": [clean[w] for w in words]})
 
 
 def fit_noisy_or(words: np.ndarray, sizes: np.ndarray, sentences: np.ndarray, plain: np.ndarray, toxic: np.ndarray,
