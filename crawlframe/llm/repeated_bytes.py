@@ -3,7 +3,8 @@
 Sorting the suffixes at all byte positions would move many times the input. Positions are therefore taken in segments:
 neighbouring windows of ``WINDOW`` bytes whose smallest hashed ``ANCHOR``-byte string is the same one. Equal windows have
 equal anchors, so only segments with a repeated anchor can hold repeated windows. Equal texts and segments are settled
-as a whole. Only segments that share their anchor but not all of their bytes are brought together, to order their windows.
+as a whole. Segments that share their anchor but not all of their bytes are cut once more, by the bytes beside the anchor,
+and only windows that are still open then are compared one by one. No step gathers the places of an anchor in one task.
 The texts are read again for each step instead of being stored in between.
 """
 
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted
+from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, union_all
 
 #: Length of the strings that count as repeated, and of the anchors inside them.
 WINDOW = 100
 ANCHOR = 40
-#: Anchors with more different segments than this are compared by single windows, spread over all tasks.
-GROUP = 1000
+#: A window has this many bytes or more on one side of its anchor.
+BESIDE = (WINDOW - ANCHOR) // 2
 
 _SPAN = WINDOW - ANCHOR + 1
 _CHUNK = 1 << 17
@@ -164,52 +165,36 @@ def _hashed_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"place": _place_hashes(*places).view(np.int64)})
 
 
-def _windows(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """Row number, document, part, start and hash of each window of the segments in ``rows``."""
-    data, offsets = _flat(pa.concat_arrays(rows.column("bytes").chunks))
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row number and place inside the row of each window of the segments in ``batch``, with where its core starts and the
+    hashes of its core and of itself.
+
+    The core is the anchor with the ``BESIDE`` bytes before it, or with those after it if the window starts too late for that.
+    Equal windows have equal cores.
+    """
+    data, offsets = _flat(batch.column("bytes"))
     counts = np.diff(offsets) - (WINDOW - 1)
     row = np.repeat(np.arange(len(counts)), counts)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    document, part, start = (rows.column(name).to_numpy()[row] for name in ("document", "part", "start"))
-    return row, document, part, start + inside, window_hashes(data)[offsets[row] + inside]
-
-
-def _later_windows(rows: pa.Table) -> pa.RecordBatch:
-    """Runs of windows that an earlier place of ``rows`` also has; ``rows`` hold whole anchors, each in order of place."""
-    row, document, part, start, window = _windows(rows)
-    order = np.argsort(window, kind="stable")
-    fresh = np.concatenate(([True], window[order][1:] != window[order][:-1]))[: len(order)]
-    first = np.empty(len(order), np.int64)
-    first[order] = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-    later = (document != document[first]) | (part != part[first]) | (start != start[first])
-    runs = np.flatnonzero(np.diff(np.concatenate(([0], (row + 1) * later, [0]))))
-    from_, to = runs[:-1], runs[1:]
-    from_, to = from_[later[from_]], to[later[from_]]
-    return pa.record_batch({"document": document[from_], "part": part[from_], "start": start[from_], "count": to - from_})
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_later_windows`` of rows sorted by anchor; those of a batch's last anchor wait for the next batch."""
-    waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([waiting, rows]) if waiting else rows
-        if not len(rows):
-            continue
-        anchors = rows.column("anchor").to_numpy()
-        whole = int(np.argmax(anchors == anchors[-1]))
-        if whole:
-            yield _later_windows(rows[:whole])
-        waiting = rows[whole:]
-    if waiting:
-        yield _later_windows(waiting)
-
-
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            _, document, part, start, window = _windows(pa.Table.from_batches([batch]))
-            yield pa.record_batch({"document": document, "part": part, "start": start, "window": window.view(np.int64)})
+    at = offsets[row] + inside
+    place = np.empty(len(at), np.int64)
+    core, window = np.empty(len(at), np.uint64), np.empty(len(at), np.uint64)
+    anchors = batch.column("anchor").to_numpy().view(np.uint64)
+    # Bounded pieces of ``data``, each with whole rows.
+    cuts = np.searchsorted(offsets, np.arange(0, len(data), _CHUNK))
+    for first, end in zip(cuts, np.append(cuts[1:], len(counts))):
+        here = slice(*np.searchsorted(row, (first, end)))
+        if here.start < here.stop:
+            base = offsets[first]
+            sums = _sums(data[base : offsets[end]])
+            grams, start = _all_hashes(sums, ANCHOR), at[here] - base
+            of_row = np.repeat(np.arange(first, end), np.diff(offsets[first : end + 1]))[: len(grams)]
+            places = np.flatnonzero(grams == anchors[of_row])
+            anchor = places[np.searchsorted(places, start)]
+            left = np.where(anchor - start >= BESIDE, anchor - BESIDE, anchor)
+            place[here], core[here] = base + left, _hashes(sums, left, left + ANCHOR + BESIDE)
+            window[here] = _hashes(sums, start, start + WINDOW)
+    return row, inside, place, core, window
 
 
 def _later_places(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
@@ -218,6 +203,28 @@ def _later_places(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFr
     return rows.join(firsts.select(*keys, "first"), keys).where(place > F.col("first")).drop("first")
 
 
+def _places(batch: pa.RecordBatch, row: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
+    document, part, start = (batch.column(name).to_numpy()[row] for name in ("document", "part", "start"))
+    return {"document": document, "part": part, "start": start + inside}
+
+
+def _settle(held: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """What follows from whole contents alone: the later places of each, and the first places of those that stay open.
+
+    ``held`` has a place, its number of windows, their common ``anchor``, a hash of their ``content`` and whether the anchor
+    comes ``twice`` in it. Contents stay open if others share their anchor, or if they may repeat themselves.
+    """
+    firsts = checkpoint(
+        held.groupBy("anchor", "content")
+        .agg(F.min(F.struct("document", "part", "start")).alias("first"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
+    )
+    copies = _later_places(held.select(*held.columns[:6]), ["anchor", "content"], firsts.where("n > 1"))
+    unlike = checkpoint(
+        firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("twice").alias("loops")).where("contents > 1 or loops")
+    )
+    return copies, *checkpoint_counted(firsts.join(unlike.select("anchor"), "anchor").select("first.*"))
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """The byte ranges of each text that repeated strings cover: ``document``, ``part`` and sorted ``ranges`` (start, end).
 
@@ -255,16 +262,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                 })
 
     held = checkpoint(documents.mapInArrow(candidates, f"{_PLACE}, count long, anchor long, content long, twice boolean"))
-    firsts = checkpoint(
-        held.groupBy("anchor", "content")
-        .agg(F.min(place).alias("first"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
-    )
-    copies = _later_places(held.select(*held.columns[:6]), ["anchor", "content"], firsts.where("n > 1"))
-
-    unlike, _ = checkpoint_counted(
-        firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("twice").alias("loops")).where("contents > 1 or loops")
-    )
-    open_places, n_open = checkpoint_counted(firsts.join(unlike.select("anchor"), "anchor").select("first.*"))
+    copies, open_places, n_open = _settle(held)
     opened = context.broadcast(_bitmap(open_places.mapInPandas(_hashed_places, "place long"), n_open))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,24 +279,40 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                     "anchor": anchor[marked].view(np.int64), "bytes": pa.array(pieces, pa.binary()),
                 })
 
-    large, n_large = checkpoint_counted(unlike.where(F.col("contents") > GROUP).select("anchor"))
     # The bitmap spares most needless pieces the way here. The join drops the rest, so that an anchor brings each content once.
     pieces = checkpoint(
         documents.mapInArrow(contents, f"{_PLACE}, anchor long, bytes binary")
         .join(open_places.hint("merge"), ["document", "part", "start"], "left_semi")
     )
-    few = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_anti")
-    runs = (
-        few.repartition("anchor").sortWithinPartitions("anchor", "document", "part", "start")
-        .mapInArrow(_settle, f"{_PLACE}, count long")
-    )
-    covered = equal_texts.select(*runs.columns).union(copies.select(*runs.columns)).union(runs)
-    if n_large:
-        many = pieces.join(broadcast_if_small(large, known_rows=n_large), "anchor", "left_semi")
-        single = many.mapInArrow(_single_windows, f"{_PLACE}, window long")
-        earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        again = _later_places(single, ["window"], earliest)
-        covered = covered.union(again.select("document", "part", "start", F.lit(1).cast("long")))
+
+    # Windows that share their anchor and what is beside it, the core, are settled in the same way.
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, inside, at, core, window = _windows(batch)
+            first = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+            count = np.diff(np.append(first, len(at)))
+            # Windows next to each other are equal to others when their first and last ones are, as long as they overlap.
+            content = _mixed(window[first] + _mixed(window[first + count - 1] + count.astype(np.uint64)))
+            yield pa.record_batch({
+                **_places(batch, row[first], inside[first]), "count": count, "anchor": core[first].view(np.int64),
+                "content": content.view(np.int64), "twice": np.zeros(len(first), bool),
+            })
+
+    near_copies, unlike, n_unlike = _settle(checkpoint(pieces.mapInArrow(cores, f"{_PLACE}, count long, anchor long, content long, twice boolean")))
+    differing = context.broadcast(_bitmap(unlike.mapInPandas(_hashed_places, "place long"), n_unlike))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, inside, at, _, window = _windows(batch)
+            fresh = np.append(True, at[1:] != at[:-1])[: len(at)]
+            first = _places(batch, row[fresh], inside[fresh])
+            marked = _is_marked(differing.value, _place_hashes(*first.values()))[np.cumsum(fresh) - 1]
+            yield pa.record_batch({**_places(batch, row[marked], inside[marked]), "window": window[marked].view(np.int64)})
+
+    single = checkpoint(pieces.mapInArrow(windows, f"{_PLACE}, window long"))
+    earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = _later_places(single, ["window"], earliest).withColumn("count", F.lit(1).cast("long"))
+    covered = union_all([found.select("document", "part", "start", "count") for found in (equal_texts, copies, near_copies, again)])
     span = F.struct("start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
     return checkpoint(covered.groupBy("document", "part").agg(F.sort_array(F.collect_list(span)).alias("ranges")))
 
