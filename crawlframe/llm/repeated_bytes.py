@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.operators.ranking import global_rank
 from crawlframe.session import broadcast_if_small, checkpoint, checkpoint_counted, union_all
 
 #: Length of the strings that count as repeated, and of the anchors inside them.
@@ -29,9 +30,9 @@ BESIDE = (WINDOW - ANCHOR) // 2
 _SPAN = WINDOW - ANCHOR + 1
 _CHUNK = 1 << 17
 _ODD = 0x9E3779B97F4A7C15
-#: Hashes are marked in a bitmap with 16 bits or more for each, made in parts of 2^_PART_BITS bits. It has between 2^27 and
+#: Hashes are marked in a bitmap with 16 bits or more for each, made in parts of 2^_PART_BITS bits. It has between 2^22 and
 #: 2^30 bits (128 MB): with more hashes than that it lets more needless candidates pass, and loses none.
-_LEAST_MAP_BITS, _MOST_MAP_BITS, _PART_BITS = 27, 30, 21
+_LEAST_MAP_BITS, _MOST_MAP_BITS, _PART_BITS = 22, 30, 21
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
 _POWERS, _INVERSES = (np.cumprod(np.full(2 * _CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
 _PLACE = "document long, part long, start long"
@@ -263,6 +264,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
     held = checkpoint(documents.mapInArrow(candidates, f"{_PLACE}, count long, anchor long, content long, twice boolean"))
     copies, open_places, n_open = _settle(held)
+    open_places = checkpoint(global_rank(open_places, ["document", "part", "start"], name="number", kind="long"))
     opened = context.broadcast(_bitmap(open_places.mapInPandas(_hashed_places, "place long"), n_open))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +284,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     # The bitmap spares most needless pieces the way here. The join drops the rest, so that an anchor brings each content once.
     pieces = checkpoint(
         documents.mapInArrow(contents, f"{_PLACE}, anchor long, bytes binary")
-        .join(open_places.hint("merge"), ["document", "part", "start"], "left_semi")
+        .join(open_places.hint("merge"), ["document", "part", "start"])
     )
 
     # Windows that share their anchor and what is beside it, the core, are settled in the same way.
@@ -307,14 +309,28 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
             fresh = np.append(True, at[1:] != at[:-1])[: len(at)]
             first = _places(batch, row[fresh], inside[fresh])
             marked = _is_marked(differing.value, _place_hashes(*first.values()))[np.cumsum(fresh) - 1]
-            yield pa.record_batch({**_places(batch, row[marked], inside[marked]), "window": window[marked].view(np.int64)})
-
-    single = checkpoint(pieces.mapInArrow(windows, f"{_PLACE}, window long"))
-    earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = _later_places(single, ["window"], earliest).withColumn("count", F.lit(1).cast("long"))
-    covered = union_all([found.select("document", "part", "start", "count") for found in (equal_texts, copies, near_copies, again)])
+            place = batch.column("number").to_numpy()[row[marked]] * _CHUNK + inside[marked]
+            yield pa.record_batch({"window": window[marked].view(np.int64), "place": place})
+
+    # Windows are the most rows of all, so they carry one number for their place. Making them twice is cheaper than keeping them.
+    single = pieces.mapInArrow(windows, "window long, place long")
+    earliest = single.groupBy("window").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = single.join(earliest, "window").where("place > first").select(
+        F.floor(F.col("place") / _CHUNK).alias("number"), (F.col("place") % _CHUNK).cast("int").alias("inside")
+    )
+    inside = again.groupBy("number").agg(F.sort_array(F.collect_list("inside")).alias("inside"))
+    before, after = (lambda i, step=step: F.get("inside", i + step) for step in (-1, 1))
+    runs = F.arrays_zip(
+        F.filter("inside", lambda x, i: (i == 0) | (before(i) != x - 1)).alias("first"),
+        F.filter("inside", lambda x, i: after(i).isNull() | (after(i) != x + 1)).alias("last"),
+    )
+    spans = F.transform(runs, lambda r: F.struct((F.col("start") + r["first"]).alias("start"), (F.col("start") + r["last"] + WINDOW).alias("end")))
     span = F.struct("start", (F.col("start") + F.col("count") + (WINDOW - 1)).alias("end"))
-    return checkpoint(covered.groupBy("document", "part").agg(F.sort_array(F.collect_list(span)).alias("ranges")))
+    covered = [found.select("document", "part", F.array(span).alias("spans")) for found in (equal_texts, copies, near_copies)]
+    covered.append(inside.join(open_places, "number").select("document", "part", spans.alias("spans")))
+    return checkpoint(
+        union_all(covered).groupBy("document", "part").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("ranges"))
+    )
 
 
 def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
