@@ -90,7 +90,7 @@ def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     path = os.path.join(shared_root(spark), "stages", uuid.uuid4().hex)
     seen = Observation(f"stage-{uuid.uuid4().hex}")
     exprs = [F.count(F.lit(1)).alias("rows")] + [expr.alias(name) for name, expr in metrics.items()]
-    df.observe(seen, *exprs).write.mode("errorifexists").parquet(path)
+    df.observe(seen, *exprs).write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), dict(seen.get)
 
 
