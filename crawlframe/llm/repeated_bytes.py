@@ -314,7 +314,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
     # Windows are the most rows of all, so they carry one number for their place. Making them twice is cheaper than keeping them.
     single = pieces.mapInArrow(windows, "window long, place long")
-    earliest = single.groupBy("window").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    earliest = single.groupBy("window").agg(F.min("place").alias("first"))
     again = single.join(earliest, "window").where("place > first").select(
         F.floor(F.col("place") / _CHUNK).alias("number"), (F.col("place") % _CHUNK).cast("int").alias("inside")
     )
