@@ -159,11 +159,11 @@ def page_website(site_link: Column, hrefs: Column, domain: Column) -> Column:
     return F.when(site_link["chosen"], F.nullif(site_link["href"], F.lit(""))).otherwise(fallback)
 
 
-def summarise_pages(pages_with_facts: DataFrame) -> DataFrame:
+def summarise_pages(pages_with_facts: DataFrame, *extra: str | Column) -> DataFrame:
     """Site-independent extraction per page, so JSON and markup rules run once per page.
 
     Keeps url, decided_attempt, html and adds entities plus every HTML
-    fallback except the website, which depends on the site's domain.
+    fallback except the website, which depends on the site's domain, and ``extra``.
     """
     f = F.col("f")
     address = page_address(f)
@@ -180,6 +180,7 @@ def summarise_pages(pages_with_facts: DataFrame) -> DataFrame:
         page_email(f).alias("h_email"),
         website_link(f).alias("h_site_link"),
         http_hrefs(f).alias("h_http_hrefs"),
+        *extra,
     )
 
 

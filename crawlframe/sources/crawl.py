@@ -54,11 +54,12 @@ def first_decisions(log: DataFrame, check_bodies: bool = True) -> DataFrame:
     at all and has_body is null, which is enough for jobs that only count outcomes.
     """
     has_body = F.coalesce(F.length("content") > 0, F.lit(False)) if check_bodies else F.lit(None).cast("boolean")
-    heads = (
-        log.where(valid_attempts(log))
-        .groupBy("url", "attempt")
-        .agg(F.min(F.struct("fetch_id", "status_code", has_body.alias("has_body"))).alias("head"))
-    )
+    return decisions_of(log.where(valid_attempts(log)).select("url", "attempt", "fetch_id", "status_code", has_body.alias("has_body")))
+
+
+def decisions_of(attempts: DataFrame) -> DataFrame:
+    """``first_decisions`` from valid attempts of which ``has_body`` is already known."""
+    heads = attempts.groupBy("url", "attempt").agg(F.min(F.struct("fetch_id", "status_code", "has_body")).alias("head"))
     decisive = F.col("head.status_code").isin(*DECISIVE)
     decision = F.struct(
         F.col("attempt"),
