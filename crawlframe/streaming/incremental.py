@@ -24,10 +24,12 @@ from crawlframe.operators import pages as P
 from crawlframe.operators.records import page_keyword_filter, postal_filter
 from crawlframe.operators.url_filters import detail_url_filter
 from crawlframe.schemas import RECORD_FIELDS
-from crawlframe.session import broadcast_if_small, checkpoint_counted, read_or_create
+from crawlframe.session import broadcast_if_small, checkpoint_counted, checkpoint_observed, read_or_create
 from crawlframe.sources.crawl import DECISIVE, decoded
 
 BUCKETS = 64
+HEAD_SCHEMA = "url string, attempt int, head struct<fetch_id: long, status_code: int>, batch_id long"
+BODY_SCHEMA = "fetch_id long, url string, content binary, batch_id long"
 PROGRESS_SCHEMA = "batch_id long, logged_at timestamp, fetch_id long, version string"
 
 
@@ -98,20 +100,23 @@ class IncrementalBusinessTable:
         self._append(heads, self.heads_path, "batch_id")
         self._append(bodies, self.bodies_path, "batch_id")
         # The URLs this batch touched, read back from its partition.
-        touched = spark.read.parquet(self.heads_path).where(F.col("batch_id") == batch_id).select("url").distinct()
+        touched = self._read(spark, self.heads_path, HEAD_SCHEMA, "batch_id").where(F.col("batch_id") == batch_id).select("url").distinct()
         version = f"v{uuid.uuid4().hex}"
         self._merge(spark, touched, batch_id, version)
         spark.createDataFrame([(batch_id, logged_at, fetch_id, version)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def _records_for(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> DataFrame:
-        heads = spark.read.parquet(self.heads_path).where(F.col("batch_id") <= batch_id).join(touched, "url", "left_semi")
-        first = heads.groupBy("url", "attempt").agg(F.min("head").alias("head"))
+        heads = self._read(spark, self.heads_path, HEAD_SCHEMA, "batch_id").where(F.col("batch_id") <= batch_id).join(touched, "url", "left_semi")
+        head = F.struct("head.fetch_id", "head.status_code", "batch_id")
+        first = heads.groupBy("url", "attempt").agg(F.min(head).alias("head"))
         decisive = F.col("head.status_code").isin(*DECISIVE)
-        decisions = first.groupBy("url").agg(
-            F.min(F.when(decisive, F.struct("attempt", F.col("head.status_code").alias("status"), F.col("head.fetch_id").alias("fetch_id")))).alias("d")
-        ).where(F.col("d.status") == 200).select("url", F.col("d.fetch_id").alias("fetch_id"))
-        bodies = spark.read.parquet(self.bodies_path).where(F.col("batch_id") <= batch_id).select("fetch_id", "url", "content")
-        pages = decisions.join(bodies, ["url", "fetch_id"]).dropDuplicates(["url"]).select(
+        decided = first.groupBy("url").agg(F.min(F.when(decisive, F.struct("attempt", "head"))).alias("d")).where("d.head.status_code = 200")
+        # The batch that brought a deciding record holds its body, so that only the partitions of those batches are read.
+        decisions, seen = checkpoint_observed(
+            decided.select("url", "d.head.fetch_id", "d.head.batch_id"), batches=F.collect_set("batch_id")
+        )
+        bodies = self._read(spark, self.bodies_path, BODY_SCHEMA, "batch_id").where(F.col("batch_id").isin(*seen["batches"]))
+        pages = decisions.join(bodies, ["url", "fetch_id", "batch_id"]).dropDuplicates(["url"]).select(
             "url", F.lit(1).alias("decided_attempt"), decoded(F.col("content")).alias("html")
         )
         pages = pages.where(page_keyword_filter(F.col("html"), F.lit(self.keyword)))

@@ -23,6 +23,8 @@ from crawlframe.sources.crawl import DECISIVE, url_sites
 
 # Rows of the outcome changelog: a URL's outcome as of one micro-batch.
 CHANGE_SCHEMA = "url string, outcome string, decided_attempt int, status_code int, fetch_id long, batch_id long"
+# Rows of the count changelog: what one micro-batch adds to a site's number of URLs with an outcome.
+DELTA_SCHEMA = "site_id int, outcome string, delta long, batch_id long"
 
 
 def stream_path(path: str) -> str:
@@ -118,13 +120,13 @@ class OutcomeChangelog:
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The current outcome of every URL seen so far."""
-        history = spark.read.parquet(self.changes)
+        history = read_or_create(spark, self.changes, CHANGE_SCHEMA, "batch_id")
         latest = history.groupBy("url").agg(F.max_by(F.struct("outcome", "decided_attempt", "status_code"), "batch_id").alias("o"))
         return latest.select("url", "o.outcome", "o.decided_attempt", "o.status_code")
 
     def site_counts(self, spark: SparkSession) -> DataFrame:
         """Running per-site URL counts by outcome: the sum of all deltas, those of a replayed batch once."""
-        deltas = spark.read.parquet(self.deltas).dropDuplicates(["batch_id", "site_id", "outcome"])
+        deltas = read_or_create(spark, self.deltas, DELTA_SCHEMA, "batch_id").dropDuplicates(["batch_id", "site_id", "outcome"])
         return (
             deltas.groupBy("site_id", "outcome").agg(F.sum("delta").cast("long").alias("urls")).where(F.col("urls") > 0)
         )
