@@ -148,6 +148,11 @@ def website_link(facts: Column) -> Column:
     return F.struct(F.coalesce(chosen, F.lit(False)).alias("chosen"), F.when(chosen, strip(marked["href"])).alias("href"))
 
 
+def link_targets(facts: Column) -> Column:
+    """The different stripped hrefs of a page's <a> elements."""
+    return F.array_distinct(F.transform(F.filter(facts["links"], lambda l: _is_a(l) & l["href"].isNotNull()), lambda l: strip(l["href"])))
+
+
 def http_hrefs(facts: Column) -> Column:
     """Stripped hrefs of <a> links that start with 'http', in page order."""
     hrefs = F.transform(F.filter(facts["links"], lambda l: _is_a(l) & l["href"].isNotNull()), lambda l: strip(l["href"]))

@@ -50,20 +50,23 @@ class RevisitedDirectory:
         return owned.where(detail_url_filter(F.col("url"), "", F.col("detail_marker")))
 
     def records(self, index: CrawlIndex, urls: DataFrame, *extra: Column) -> DataFrame:
-        """site_id, the record fields and ``extra`` for the pages that ``index`` has of ``urls``."""
+        """site_id, the record fields and ``extra`` for the pages that ``index`` has of ``urls``.
+
+        ``extra`` may use the page summary, the markup and ``hrefs``, the link targets of the page.
+        """
         wanted = self.of_sites(self.pages(index).join(urls.select("url"), "url", "left_semi"))
-        summaries = P.summarise_pages(P.with_facts(index.pages_for(wanted)))
+        summaries = P.summarise_pages(P.with_facts(index.pages_for(wanted)), P.link_targets(F.col("f")).alias("hrefs"))
         entity = P.business_entity(F.col("entities"), F.col("entity_types"))
         return self.of_sites(summaries).select(
             "site_id", F.col("url").alias("source_url"), *P.business_record_columns(entity, F.col("domain")), *extra
         )
 
-    def current(self) -> DataFrame:
-        """site_id and the record fields of every business after the second crawl."""
+    def current(self, *extra: Column) -> DataFrame:
+        """site_id, the record fields and ``extra`` (see ``records``) of every business after the second crawl."""
         again = self.pages(self.second)
         settled = again.select("url").unionByName(self.gone)
         kept = self.pages(self.first).join(settled, "url", "left_anti")
-        return self.records(self.second, again).unionByName(self.records(self.first, kept))
+        return self.records(self.second, again, *extra).unionByName(self.records(self.first, kept, *extra))
 
     def changes(self) -> DataFrame:
         """site_id, source_url, change, fields, moved_to (see ``directory_changes``)."""
@@ -139,7 +142,11 @@ def merged_directory(spark: SparkSession, location: str) -> DataFrame:
     ordered by source_url, then site_id. Each field is a minimum, so a business with very many
     listings is reduced before the shuffle.
     """
-    listings = refreshed_directory(spark, location)
+    return merge_listings(refreshed_directory(spark, location))
+
+
+def merge_listings(listings: DataFrame) -> DataFrame:
+    """``merged_directory`` of any listings: site_id and the record fields."""
     alone = F.when(business_key().isNull(), F.struct("source_url", "site_id"))
     place = [F.col("source_url"), F.col("site_id")]
     fields = [F.min(F.when(F.col(c).isNotNull(), F.struct(*place, F.col(c).alias("value")))).alias(c) for c in CONTACT_FIELDS]
