@@ -33,6 +33,8 @@ _ODD = 0x9E3779B97F4A7C15
 #: Hashes are marked in a bitmap with 16 bits or more for each, made in parts of 2^_PART_BITS bits. It has between 2^22 and
 #: 2^30 bits (128 MB): with more hashes than that it lets more needless candidates pass, and loses none.
 _LEAST_MAP_BITS, _MOST_MAP_BITS, _PART_BITS = 22, 30, 21
+#: Lowest bits of a hash that no bitmap looks at.
+_UNUSED_BITS = 16
 _BYTE_CODES = np.random.Generator(np.random.PCG64(100)).integers(0, 1 << 63, 256, dtype=np.uint64)
 _POWERS, _INVERSES = (np.cumprod(np.full(2 * _CHUNK + WINDOW, x, np.uint64)) for x in (_ODD, pow(_ODD, -1, 1 << 64)))
 _PLACE = "document long, part long, start long"
@@ -123,7 +125,7 @@ def _marks(bits: pd.DataFrame) -> pd.DataFrame:
 
 def _shifts(map_bits: int) -> tuple[int, int]:
     """How far to shift a hash for each of the two bits that stand for it in a bitmap of 2^``map_bits`` bits."""
-    return 64 - map_bits, 64 - 2 * map_bits
+    return 64 - map_bits, _UNUSED_BITS
 
 
 def _bitmap(hashes: DataFrame, n: int) -> np.ndarray:
@@ -235,7 +237,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     context, place = documents.sparkSession.sparkContext, F.struct("document", "part", "start")
     texts, n_texts = checkpoint_counted(documents.select(
         "document", "part", F.lit(0).cast("long").alias("start"),
-        (F.octet_length("text") - (WINDOW - 1)).cast("long").alias("count"), F.sha2("text", 256).alias("content"),
+        (F.octet_length("text") - (WINDOW - 1)).cast("long").alias("count"), F.unhex(F.sha2("text", 256)).alias("content"),
     ).where("count > 0"))
     first_texts = texts.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     equal_texts = _later_places(texts, ["content"], first_texts.where("n > 1"))
@@ -244,6 +246,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, found, _, twice in segments(*_flat(_unmarked_dropped(batch, distinct.value).column("text"))):
+                # Only a bitmap is made of them; without the unused bits they take less space on their way.
+                found = found >> np.uint64(_UNUSED_BITS) << np.uint64(_UNUSED_BITS)
                 yield pa.record_batch({"anchor": np.concatenate((found, found[twice])).view(np.int64)})
 
     often = documents.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1")
