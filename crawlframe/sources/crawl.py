@@ -7,8 +7,9 @@ decides. That first decisive attempt does not depend on how many attempts a
 query allows, so it is computed once; a query allowing ``R`` attempts sees
 ``ok``/``not_found`` when it is ``<= R`` and ``failed`` otherwise.
 
-Bodies are joined back last, by URL, so aggregation and deduplication shuffle
-only narrow columns.
+Bodies come last. In a stored log, decisions remember where the deciding record
+lies, and the scan is filtered to those places, so no body is ever shuffled.
+A log without places (a union, rows made in memory) is joined by URL instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions import urls as U
 from crawlframe.functions.text import count_occurrences
+from crawlframe.sources.places import has_places, place, rows_at
 
 DECISIVE = (200, 404)
 
@@ -27,10 +29,17 @@ def valid_attempts(log: DataFrame) -> Column:
 
 
 def read_crawl(log: DataFrame) -> DataFrame:
-    """One row per distinct fetch_id; redelivered copies collapse, invalid rows are left out."""
-    return log.where(valid_attempts(log)).dropDuplicates(["fetch_id"]).select(
-        "fetch_id", "url", "attempt", "status_code", "content", "fetched_at", "logged_at"
-    )
+    """One row per distinct fetch_id; redelivered copies collapse, invalid rows are left out.
+
+    Which copy of a stored record stays is settled on its id and place alone.
+    """
+    valid = log.where(valid_attempts(log))
+    if has_places(valid):
+        chosen = valid.select("fetch_id", place().alias("place")).groupBy("fetch_id").agg(F.min("place").alias("place"))
+        records = rows_at(valid, chosen.select("place.*"))
+    else:
+        records = valid.dropDuplicates(["fetch_id"])
+    return records.select("fetch_id", "url", "attempt", "status_code", "content", "fetched_at", "logged_at")
 
 
 def quarantined_attempts(log: DataFrame) -> DataFrame:
@@ -52,27 +61,24 @@ def first_decisions(log: DataFrame, check_bodies: bool = True) -> DataFrame:
     read once here, only for its length; bodies themselves are joined back later
     for the URLs a job needs. Without ``check_bodies`` the body column is not read
     at all and has_body is null, which is enough for jobs that only count outcomes.
+    With it, the decisions of a stored log also have ``place``, where the deciding body lies.
     """
-    has_body = F.coalesce(F.length("content") > 0, F.lit(False)) if check_bodies else F.lit(None).cast("boolean")
-    return decisions_of(log.where(valid_attempts(log)).select("url", "attempt", "fetch_id", "status_code", has_body.alias("has_body")))
+    valid = log.where(valid_attempts(log))
+    if not check_bodies:
+        return decisions_of(valid.select("url", "attempt", "fetch_id", "status_code", F.lit(None).cast("boolean").alias("has_body")))
+    has_body = F.coalesce(F.length("content") > 0, F.lit(False))
+    where = [F.when((F.col("status_code") == 200) & has_body, place()).alias("place")] if has_places(valid) else []
+    return decisions_of(valid.select("url", "attempt", "fetch_id", "status_code", has_body.alias("has_body"), *where))
 
 
 def decisions_of(attempts: DataFrame) -> DataFrame:
-    """``first_decisions`` from valid attempts of which ``has_body`` is already known."""
-    heads = attempts.groupBy("url", "attempt").agg(F.min(F.struct("fetch_id", "status_code", "has_body")).alias("head"))
+    """``first_decisions`` from valid attempts of which ``has_body`` (and perhaps ``place``) is already known."""
+    kept = ["fetch_id", "status_code", "has_body"] + [c for c in attempts.columns if c == "place"]
+    heads = attempts.groupBy("url", "attempt").agg(F.min(F.struct(*kept)).alias("head"))
     decisive = F.col("head.status_code").isin(*DECISIVE)
-    decision = F.struct(
-        F.col("attempt"),
-        F.col("head.status_code").alias("status_code"),
-        F.col("head.fetch_id").alias("fetch_id"),
-        F.col("head.has_body").alias("has_body"),
-    )
+    decision = F.struct(F.col("attempt").alias("decided_attempt"), *[F.col(f"head.{c}").alias(c) for c in kept])
     return heads.groupBy("url").agg(F.min(F.when(decisive, decision)).alias("d")).select(
-        "url",
-        F.col("d.attempt").alias("decided_attempt"),
-        F.col("d.status_code").alias("status_code"),
-        F.col("d.fetch_id").alias("fetch_id"),
-        F.col("d.has_body").alias("has_body"),
+        "url", "d.decided_attempt", "d.status_code", *[f"d.{c}" for c in kept if c != "status_code"]
     )
 
 
@@ -104,19 +110,20 @@ def ok_bodies(log: DataFrame, decisions: DataFrame, partitions: int | None = Non
     (to fetch only the bodies a job needs). Columns: url, decided_attempt,
     fetch_id and the log's ``columns``. The number of attempts a query allows is
     applied later through ``decided_attempt``. ``partitions`` spreads the
-    bodies over that many tasks by (url, fetch_id), which the removal of
-    redelivered copies then reuses without a second shuffle.
+    bodies over that many tasks by (url, fetch_id).
     """
-    ok = decisions.where((F.col("status_code") == 200) & F.col("has_body")).select("url", "decided_attempt", "fetch_id")
-    bodies = log.where(valid_attempts(log) & (F.col("status_code") == 200)).select(
-        "url", "fetch_id", *columns
-    )
-    joined = ok.join(bodies, ["url", "fetch_id"])
+    ok = decisions.where((F.col("status_code") == 200) & F.col("has_body"))
+    bodies = log.where(valid_attempts(log) & (F.col("status_code") == 200))
+    out = ["url", "decided_attempt", "fetch_id", *columns]
+    if "place" in decisions.columns and has_places(bodies):
+        found = rows_at(bodies, ok.select("place.*")).withColumnRenamed("attempt", "decided_attempt").select(*out)
+        return found if partitions is None else found.repartition(partitions, "url", "fetch_id")
+    joined = ok.select("url", "decided_attempt", "fetch_id").join(bodies.select("url", "fetch_id", *columns), ["url", "fetch_id"])
     if partitions is not None:
         joined = joined.repartition(partitions, "url", "fetch_id")
     # Redelivered copies of the deciding record are identical; keep one. A url has one
     # deciding fetch_id, so deduplicating on the join keys needs no shuffle of its own.
-    return joined.dropDuplicates(["url", "fetch_id"]).select("url", "decided_attempt", "fetch_id", *columns)
+    return joined.dropDuplicates(["url", "fetch_id"]).select(*out)
 
 
 def decoded(content: Column) -> Column:
