@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions import urls as U
+from crawlframe.operators.keywords import join_by_keyword
 from crawlframe.operators.url_filters import detail_url_filter, domain_filter, search_url_filter
 
 
 def filter_entries(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """Entries that pass the domain test and the kind's URL test, one row per (run, entry)."""
-    joined = entries.join(runs, ["site_id", "max_retries"])
     url = F.col("url")
+    asked = F.when(F.col("kind") == "search", F.transform(U.query_values(url, "what"), F.lower))
+    texts = F.concat(F.array(F.lower(url)), F.coalesce(asked, F.array().cast("array<string>")))
+    joined = join_by_keyword(entries, texts, runs, ["site_id", "max_retries"])
     keep = domain_filter(url, F.col("domain")) & F.when(
         F.col("kind") == "search", search_url_filter(url, F.col("keyword"), F.col("language"))
     ).otherwise(detail_url_filter(url, F.col("keyword"), F.col("detail_marker")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import pages as P
+from crawlframe.operators.keywords import join_by_keyword
 from crawlframe.operators.records import business_key, postal_filter
 from crawlframe.operators.url_filters import detail_url_filter
 from crawlframe.plans.crawl_index import CrawlIndex
@@ -101,12 +102,12 @@ class RevisitedDirectory:
         fetched again matches as before, so only revisited ones are read.
         """
         again = self.pages(self.second)
-        asked = broadcast_if_small(questions.select("run_id", F.col("site_id").alias("_site"), "keyword"))
+        asked = broadcast_if_small(questions.select("run_id", "site_id", "keyword"))
         codes = broadcast_if_small(codes)
 
         def matches(index: CrawlIndex) -> DataFrame:
             records = self.records(index, again, F.lower("html").alias("_markup"))
-            hits = records.join(asked, (F.col("site_id") == F.col("_site")) & F.col("_markup").contains(F.col("keyword")))
+            hits = join_by_keyword(records, F.array("_markup"), asked, ["site_id"]).where(F.col("_markup").contains(F.col("keyword")))
             return postal_filter(hits.select("run_id", *RECORD_FIELDS), codes)
 
         known = matches(self.first).select("run_id", "source_url")

@@ -17,7 +17,7 @@ from crawlframe.session import broadcast_if_small, work_path
 from crawlframe.sources import tables as T
 from crawlframe.sources.postal import normalise_postal_codes, read_postal_codes
 from crawlframe.streaming.incremental import IncrementalBusinessTable, run_incremental
-from crawlframe.streaming.outcomes import read_fetch_stream, run_outcome_stream
+from crawlframe.streaming.outcomes import read_fetch_stream, run_outcome_stream, run_site_count_stream
 
 
 def _log_path(location: str) -> str:
@@ -33,10 +33,8 @@ def stream_fetch_outcomes(spark: SparkSession, location: str, root: str | None =
 def stream_crawl_report(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Running per-site URL counts by outcome, maintained from the log stream."""
     sites = broadcast_if_small(T.read_sites(spark, location).select("site_id", "domain"))
-    sink = run_outcome_stream(
-        spark, _log_path(location), root or work_path(spark, "stream_crawl_report"), ATTEMPTS, sites=sites
-    )
-    return sink.site_counts(spark)
+    sink = run_site_count_stream(spark, _log_path(location), root or work_path(spark, "stream_crawl_report"), sites, ATTEMPTS)
+    return sink.counts(spark)
 
 
 def _standard_table(spark: SparkSession, location: str, root: str) -> IncrementalBusinessTable:

@@ -1,21 +1,27 @@
 """Fetch outcomes resolved continuously from the fetch-log stream.
 
-The stream is aggregated per URL by Spark's state store, keeping for each
-allowed attempt number the record with the smallest fetch_id. Redelivered
-copies (same fetch_id, identical row) leave that minimum unchanged, and a late
-record counts by its attempt number whenever it arrives, so the state after
-the whole stream equals the batch resolution. Each micro-batch's updated URLs
-are appended to a changelog partitioned by batch id (a replayed batch
-adds the same rows again, which count once), and per-site deltas are derived from the URLs'
-previous outcomes, so running site counts never count a URL twice.
+The stream is reduced per URL in Spark's state store, keeping for each allowed
+attempt number the record with the smallest fetch_id. Redelivered copies (same
+fetch_id, identical row) leave that minimum unchanged, and a late record counts
+by its attempt number whenever it arrives, so the state after the whole stream
+equals the batch resolution.
+
+Two streams use this. One appends each micro-batch's updated URLs to a
+changelog. The other keeps running counts per site: its state also tells what a
+URL's outcome was before the batch, so a batch adds one to the new outcome and
+takes one from the old, and never reads what earlier batches wrote. Tables are
+partitioned by batch id; a replayed batch adds the same rows again, which count once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crawlframe.schemas import FETCH_SCHEMA
 from crawlframe.session import read_or_create
@@ -75,48 +81,54 @@ def outcome_rows(heads: DataFrame, max_retries: int) -> DataFrame:
     )
 
 
+def _outcome(heads: list[tuple[int | None, int | None]]) -> str:
+    """The outcome of a URL from the (fetch_id, status_code) of the first record of each attempt."""
+    status = next((status for _, status in heads if status in DECISIVE), None)
+    return {None: "failed", 200: "ok"}.get(status, "not_found")
+
+
+def _outcome_keeper(max_retries: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The stateful step of ``outcome_moves`` for one URL; its state is the first record of each attempt."""
+
+    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = state.get if state.exists else (None,) * (2 * max_retries)
+        heads = list(zip(known[::2], known[1::2], strict=True))
+        before = _outcome(heads) if state.exists else None
+        for batch in batches:
+            for attempt, fetch_id, status in zip(batch["attempt"].tolist(), batch["fetch_id"].tolist(), batch["status"].tolist(), strict=True):
+                if attempt <= max_retries and (heads[attempt - 1][0] is None or fetch_id < heads[attempt - 1][0]):
+                    heads[attempt - 1] = (fetch_id, status)
+        state.update(tuple(value for head in heads for value in head))
+        after = _outcome(heads)
+        if after != before:
+            yield pd.DataFrame({"url": [key[0]], "outcome": [after], "previous": [before]})
+
+    return keep
+
+
+def outcome_moves(stream: DataFrame, max_retries: int) -> DataFrame:
+    """url, outcome, previous: the URLs whose outcome a micro-batch changes; previous is null for a new URL."""
+    valid = stream.where(F.col("url").isNotNull() & F.col("fetch_id").isNotNull() & (F.col("attempt") >= 1))
+    records = valid.select("url", "attempt", "fetch_id", F.coalesce("status_code", F.lit(0)).alias("status"))
+    state = ", ".join(f"fetch_id_{a} long, status_{a} int" for a in range(1, max_retries + 1))
+    return records.groupBy("url").applyInPandasWithState(
+        _outcome_keeper(max_retries), "url string, outcome string, previous string", state, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 class OutcomeChangelog:
-    """Sink of the outcome stream: a changelog of URL outcomes and per-site count deltas."""
+    """The outcome of every URL, as of each micro-batch that had records of it."""
 
-    def __init__(self, root: str, max_retries: int, sites: DataFrame | None = None):
-        self.root = root
+    def __init__(self, root: str, max_retries: int):
         self.max_retries = max_retries
-        self.sites = sites
         self.changes = os.path.join(root, "changes")
-        self.deltas = os.path.join(root, "site_deltas")
-
-    def _write_partition(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    def _previous(self, spark: SparkSession, urls: DataFrame, batch_id: int) -> DataFrame:
-        history = read_or_create(spark, self.changes, CHANGE_SCHEMA, "batch_id").where(F.col("batch_id") < batch_id)
-        recent = history.join(urls, "url", "left_semi").groupBy("url").agg(
-            F.max_by("outcome", "batch_id").alias("previous")
-        )
-        return recent
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = outcome_rows(batch, self.max_retries).persist()
-        try:
-            if self.sites is not None:
-                previous = self._previous(spark, updates.select("url"), batch_id)
-                changed = updates.select("url", "outcome").join(previous, "url", "left")
-                moves = changed.where(F.col("previous").isNull() | (F.col("previous") != F.col("outcome")))
-                plus = moves.select("url", "outcome", F.lit(1).alias("delta"))
-                minus = moves.where(F.col("previous").isNotNull()).select("url", F.col("previous").alias("outcome"), F.lit(-1).alias("delta"))
-                deltas = url_sites(plus.unionByName(minus), self.sites).groupBy("site_id", "outcome").agg(
-                    F.sum("delta").cast("long").alias("delta")
-                )
-                self._write_partition(deltas, self.deltas, batch_id)
-            self._write_partition(updates, self.changes, batch_id)
-        finally:
-            updates.unpersist()
+        _append_batch(outcome_rows(batch, self.max_retries), self.changes, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The current outcome of every URL seen so far."""
@@ -124,25 +136,50 @@ class OutcomeChangelog:
         latest = history.groupBy("url").agg(F.max_by(F.struct("outcome", "decided_attempt", "status_code"), "batch_id").alias("o"))
         return latest.select("url", "o.outcome", "o.decided_attempt", "o.status_code")
 
-    def site_counts(self, spark: SparkSession) -> DataFrame:
-        """Running per-site URL counts by outcome: the sum of all deltas, those of a replayed batch once."""
+
+class SiteCounts:
+    """Running numbers of URLs by site and outcome, stored as what each micro-batch adds to them."""
+
+    def __init__(self, root: str, sites: DataFrame):
+        self.sites = sites
+        self.deltas = os.path.join(root, "site_deltas")
+
+    def __call__(self, moves: DataFrame, batch_id: int) -> None:
+        change = F.explode(F.array(
+            F.struct(F.col("outcome"), F.lit(1).alias("delta")), F.struct(F.col("previous").alias("outcome"), F.lit(-1).alias("delta"))
+        ))
+        changes = moves.select("url", change.alias("c")).select("url", "c.*").where(F.col("outcome").isNotNull())
+        deltas = url_sites(changes, self.sites).groupBy("site_id", "outcome").agg(F.sum("delta").cast("long").alias("delta"))
+        _append_batch(deltas, self.deltas, batch_id)
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        """site_id, outcome, urls: the sum of all batches, replayed ones once."""
         deltas = read_or_create(spark, self.deltas, DELTA_SCHEMA, "batch_id").dropDuplicates(["batch_id", "site_id", "outcome"])
         return (
             deltas.groupBy("site_id", "outcome").agg(F.sum("delta").cast("long").alias("urls")).where(F.col("urls") > 0)
         )
 
 
-def run_outcome_stream(spark: SparkSession, log_path: str, root: str, max_retries: int = 3,
-                       sites: DataFrame | None = None) -> OutcomeChangelog:
-    """Run (or resume) the outcome stream over every file available now; return its sink."""
-    sink = OutcomeChangelog(root, max_retries, sites)
-    heads = attempt_heads(read_fetch_stream(spark, log_path), max_retries)
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], root: str) -> None:
     query = (
-        heads.writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def run_outcome_stream(spark: SparkSession, log_path: str, root: str, max_retries: int = 3) -> OutcomeChangelog:
+    """Run (or resume) the outcome stream over every file available now; return its changelog."""
+    sink = OutcomeChangelog(root, max_retries)
+    _run(attempt_heads(read_fetch_stream(spark, log_path), max_retries), sink, root)
+    return sink
+
+
+def run_site_count_stream(spark: SparkSession, log_path: str, root: str, sites: DataFrame, max_retries: int = 3) -> SiteCounts:
+    """Run (or resume) the running counts over every file available now; return them."""
+    sink = SiteCounts(root, sites)
+    _run(outcome_moves(read_fetch_stream(spark, log_path), max_retries), sink, root)
     return sink

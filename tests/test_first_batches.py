@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.streaming.incremental import IncrementalBusinessTable, run_incremental
-from crawlframe.streaming.outcomes import run_outcome_stream
+from crawlframe.streaming.outcomes import run_site_count_stream
 from tests.helpers import T0, fetch_rows, site_rows
 
 SITE = {"domain": "directory.example", "detail_marker": "d", "entity_types": ["store"]}
@@ -69,7 +69,21 @@ def test_crawl_report_before_any_site_is_seen(spark, root):
     path = os.path.join(root, "log")
     fetch_rows(spark, [(1, "https://elsewhere.example/", 1, 200, "x")]).coalesce(1).write.parquet(path)
     state = os.path.join(root, "state")
-    assert run_outcome_stream(spark, path, state, sites=site_rows(spark)).site_counts(spark).count() == 0
+    assert run_site_count_stream(spark, path, state, site_rows(spark)).counts(spark).count() == 0
     fetch_rows(spark, [(2, PAGE, 1, 404, None)]).coalesce(1).write.mode("append").parquet(path)
-    counts = run_outcome_stream(spark, path, state, sites=site_rows(spark)).site_counts(spark).collect()
+    counts = run_site_count_stream(spark, path, state, site_rows(spark)).counts(spark).collect()
     assert [tuple(r) for r in counts] == [(1, "not_found", 1)]
+
+
+def test_site_counts_follow_urls_that_change_their_outcome(spark, root):
+    path, state = os.path.join(root, "log"), os.path.join(root, "state")
+
+    def after(*rows):
+        fetch_rows(spark, rows).coalesce(1).write.mode("append").parquet(path)
+        return {r.outcome: r.urls for r in run_site_count_stream(spark, path, state, site_rows(spark)).counts(spark).collect()}
+
+    assert after((5, PAGE, 1, 500, None), (6, PAGE + "0", 4, 200, "x")) == {"failed": 2}
+    assert after((7, PAGE, 2, 200, "x"), (5, PAGE, 1, 500, None)) == {"failed": 1, "ok": 1}
+    # The first attempt's record with the smallest fetch_id arrives last, without a status; then one that decides.
+    assert after((4, PAGE, 1, None, None)) == {"failed": 1, "ok": 1}
+    assert after((3, PAGE, 1, 404, None)) == {"failed": 1, "not_found": 1}
