@@ -316,8 +316,21 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
             place = batch.column("number").to_numpy()[row[marked]] * _CHUNK + inside[marked]
             yield pa.record_batch({"window": window[marked].view(np.int64), "place": place})
 
-    # Windows are the most rows of all, so they carry one number for their place. Making them twice is cheaper than keeping them.
-    single = pieces.mapInArrow(windows, "window long, place long")
+    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in windows(batches):
+            found = batch.column("window").to_numpy().view(np.uint64) >> np.uint64(_UNUSED_BITS) << np.uint64(_UNUSED_BITS)
+            yield pa.record_batch({"window": found.view(np.int64)})
+
+    often = pieces.mapInArrow(window_hashes, "window long").groupBy("window").count().where("count > 1")
+    shared = context.broadcast(_bitmap(*checkpoint_counted(often.select("window"))))
+
+    def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in windows(batches):
+            yield batch.filter(pa.array(_is_marked(shared.value, batch.column("window").to_numpy().view(np.uint64))))
+
+    # Windows are the most rows of all. Only those that come more than once, and few others, travel with their place, as one
+    # number. Making them again is cheaper than keeping them.
+    single = pieces.mapInArrow(shared_windows, "window long, place long")
     earliest = single.groupBy("window").agg(F.min("place").alias("first"))
     again = single.join(earliest, "window").where("place > first").select(
         F.floor(F.col("place") / _CHUNK).alias("number"), (F.col("place") % _CHUNK).cast("int").alias("inside")
