@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from crawlframe.functions import markup, slices
+from crawlframe.functions import markup, sitemap_xml, slices
 
 
 def handed_over(count, *columns):
@@ -20,3 +20,11 @@ def test_page_facts_come_in_slices_of_rows():
 def test_slices_of_long_pages_are_short():
     page = "<p>" + "x" * (slices.SLICE_BYTES // 2)
     assert [len(p) for p in markup._page_facts_udf.func(handed_over(5, "https://a.example/", page))] == [2, 2, 1]
+
+
+def test_sitemaps_are_read_in_slices_and_missing_ones_stay_null():
+    xml = b"<urlset>" + b" " * slices.SLICE_BYTES + b"</urlset>"
+    inflated = list(sitemap_xml._inflate_udf.func(handed_over(3, "https://a.example/a.xml", xml)))
+    parsed = list(sitemap_xml._parse_udf.func(iter([pa.array([None, xml, xml])])))
+    assert [len(p) for p in inflated] == [1, 1, 1]
+    assert [p.to_pylist() for p in parsed] == [[None, {"kind": "urlset", "locs": []}], [{"kind": "urlset", "locs": []}]]
