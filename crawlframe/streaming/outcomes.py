@@ -40,10 +40,14 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_fetch_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_fetch_stream(spark: SparkSession, path: str, bytes_per_batch: int = 8 * 1024**3) -> DataFrame:
+    """The fetch log as a stream whose micro-batches hold files of up to ``bytes_per_batch`` together, each at least one.
+
+    A batch has costs of its own (jobs, state commits, listings), so many small files that wait are taken at once.
+    """
     return (
         spark.readStream.schema(FETCH_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(stream_path(path))
     )
 
