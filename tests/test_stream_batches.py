@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from crawlframe.streaming.outcomes import run_outcome_stream
+from crawlframe.streaming.outcomes import run_outcome_stream, run_site_count_stream
 from tests.helpers import fetch_rows, site_rows
 
 PAGE = "https://www.directory.example/fr/d/geneve/plombier-"
@@ -32,3 +32,9 @@ def test_outcomes_take_waiting_files_together(spark, folder):
     sink = run_outcome_stream(spark, os.path.join(folder, "fetches.parquet"), os.path.join(folder, "state"))
     assert sink.latest(spark).count() == 5
     assert batches(spark, sink.changes) == 1
+
+
+def test_site_counts_take_waiting_files_together(spark, folder):
+    sink = run_site_count_stream(spark, os.path.join(folder, "fetches.parquet"), os.path.join(folder, "state"), site_rows(spark))
+    assert [tuple(r) for r in sink.counts(spark).collect()] == [(1, "ok", 5)]
+    assert batches(spark, sink.deltas) == 1
