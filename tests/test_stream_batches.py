@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from crawlframe.streaming import jobs
 from crawlframe.streaming.outcomes import run_outcome_stream, run_site_count_stream
 from tests.helpers import fetch_rows, site_rows
 
@@ -38,3 +39,9 @@ def test_site_counts_take_waiting_files_together(spark, folder):
     sink = run_site_count_stream(spark, os.path.join(folder, "fetches.parquet"), os.path.join(folder, "state"), site_rows(spark))
     assert [tuple(r) for r in sink.counts(spark).collect()] == [(1, "ok", 5)]
     assert batches(spark, sink.deltas) == 1
+
+
+def test_business_records_take_waiting_files_together(spark, folder):
+    root = os.path.join(folder, "state")
+    assert jobs.stream_business_records(spark, folder, root).count() == 5
+    assert batches(spark, os.path.join(root, "committed_batches")) == 1
