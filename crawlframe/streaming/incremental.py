@@ -139,7 +139,8 @@ class IncrementalBusinessTable:
         # A row without a URL marks every touched bucket, so that one left without records has a new version too.
         marks = buckets.select(*(F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS), "bucket")
         merged = kept.unionByName(fresh.select(*RECORD_FIELDS, "bucket")).unionByName(marks)
-        self._append(merged.withColumn("version", F.lit(version)), self.table_path, "bucket", "version")
+        # Dealt out by bucket, so that a bucket is one file (more if it is large) and not one from every task.
+        self._append(merged.withColumn("version", F.lit(version)).hint("rebalance", "bucket"), self.table_path, "bucket", "version")
 
 
 def run_incremental(table: IncrementalBusinessTable, log: DataFrame, hours: int = 24) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small log files that wait for a stream are taken together, not in a micro-batch each."""
 
+import glob
 import os
 import tempfile
 
@@ -45,3 +46,10 @@ def test_business_records_take_waiting_files_together(spark, folder):
     root = os.path.join(folder, "state")
     assert jobs.stream_business_records(spark, folder, root).count() == 5
     assert batches(spark, os.path.join(root, "committed_batches")) == 1
+
+
+def test_a_merged_batch_writes_one_file_for_each_bucket(spark, folder):
+    root = os.path.join(folder, "state")
+    jobs.stream_business_records(spark, folder, root)
+    buckets = glob.glob(os.path.join(root, "businesses", "bucket=*"))
+    assert len(glob.glob(os.path.join(root, "businesses", "bucket=*", "version=*", "*.parquet"))) == len(buckets) > 1
