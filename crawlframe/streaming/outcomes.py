@@ -7,7 +7,7 @@ by its attempt number whenever it arrives, so the state after the whole stream
 equals the batch resolution.
 
 Two streams use this. One appends each micro-batch's updated URLs to a
-changelog. The other keeps running counts per site: its state also tells what a
+changelog. The other keeps running counts per site: its state, held for groups of URLs, also tells what a
 URL's outcome was before the batch, so a batch adds one to the new outcome and
 takes one from the old, and never reads what earlier batches wrote. Tables are
 partitioned by batch id; a replayed batch adds the same rows again, which count once.
@@ -15,10 +15,12 @@ partitioned by batch id; a replayed batch adds the same rows again, which count
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,6 +33,9 @@ from crawlframe.sources.crawl import DECISIVE, url_sites
 CHANGE_SCHEMA = "url string, outcome string, decided_attempt int, status_code int, fetch_id long, batch_id long"
 # Rows of the count changelog: what one micro-batch adds to a site's number of URLs with an outcome.
 DELTA_SCHEMA = "site_id int, outcome string, delta long, batch_id long"
+# Groups that the running counts keep their URLs in. Each group of a micro-batch costs a Python call and a state
+# entry of its own, about four milliseconds of a core, so there are far fewer of them than URLs.
+URL_GROUPS = 16_384
 
 
 def stream_path(path: str) -> str:
@@ -85,27 +90,31 @@ def outcome_rows(heads: DataFrame, max_retries: int) -> DataFrame:
     )
 
 
-def _outcome(heads: list[tuple[int | None, int | None]]) -> str:
-    """The outcome of a URL from the (fetch_id, status_code) of the first record of each attempt."""
-    status = next((status for _, status in heads if status in DECISIVE), None)
+def _outcome(heads: list[list[int] | None]) -> str:
+    """The outcome of a URL from the [fetch_id, status_code] of the first record of each attempt."""
+    status = next((head[1] for head in heads if head and head[1] in DECISIVE), None)
     return {None: "failed", 200: "ok"}.get(status, "not_found")
 
 
 def _outcome_keeper(max_retries: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The stateful step of ``outcome_moves`` for one URL; its state is the first record of each attempt."""
+    """The stateful step of ``outcome_moves`` for one group of URLs; its state is, per URL, the first record of each attempt."""
 
     def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get if state.exists else (None,) * (2 * max_retries)
-        heads = list(zip(known[::2], known[1::2], strict=True))
-        before = _outcome(heads) if state.exists else None
+        known = json.loads(state.get[0]) if state.exists else {}
+        before = {}
         for batch in batches:
-            for attempt, fetch_id, status in zip(batch["attempt"].tolist(), batch["fetch_id"].tolist(), batch["status"].tolist(), strict=True):
-                if attempt <= max_retries and (heads[attempt - 1][0] is None or fetch_id < heads[attempt - 1][0]):
-                    heads[attempt - 1] = (fetch_id, status)
-        state.update(tuple(value for head in heads for value in head))
-        after = _outcome(heads)
-        if after != before:
-            yield pd.DataFrame({"url": [key[0]], "outcome": [after], "previous": [before]})
+            columns = (batch[c].tolist() for c in ("url", "attempt", "fetch_id", "status"))
+            for url, attempt, fetch_id, status in zip(*columns, strict=True):
+                if url not in before:
+                    before[url] = _outcome(known[url]) if url in known else None
+                heads = known.setdefault(url, [None] * max_retries)
+                if attempt <= max_retries and (heads[attempt - 1] is None or fetch_id < heads[attempt - 1][0]):
+                    heads[attempt - 1] = [fetch_id, status]
+        state.update((json.dumps(known),))
+        after = [(url, _outcome(known[url]), previous) for url, previous in before.items()]
+        moves = [move for move in after if move[1] != move[2]]
+        if moves:
+            yield pd.DataFrame(moves, columns=["url", "outcome", "previous"])
 
     return keep
 
@@ -113,10 +122,10 @@ def _outcome_keeper(max_retries: int) -> Callable[[tuple, Iterator[pd.DataFrame]
 def outcome_moves(stream: DataFrame, max_retries: int) -> DataFrame:
     """url, outcome, previous: the URLs whose outcome a micro-batch changes; previous is null for a new URL."""
     valid = stream.where(F.col("url").isNotNull() & F.col("fetch_id").isNotNull() & (F.col("attempt") >= 1))
-    records = valid.select("url", "attempt", "fetch_id", F.coalesce("status_code", F.lit(0)).alias("status"))
-    state = ", ".join(f"fetch_id_{a} long, status_{a} int" for a in range(1, max_retries + 1))
-    return records.groupBy("url").applyInPandasWithState(
-        _outcome_keeper(max_retries), "url string, outcome string, previous string", state, "update", GroupStateTimeout.NoTimeout
+    group = F.pmod(F.xxhash64("url"), F.lit(URL_GROUPS)).alias("url_group")
+    records = valid.select(group, "url", "attempt", "fetch_id", F.coalesce("status_code", F.lit(0)).alias("status"))
+    return records.groupBy("url_group").applyInPandasWithState(
+        _outcome_keeper(max_retries), "url string, outcome string, previous string", "heads string", "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -187,3 +196,7 @@ def run_site_count_stream(spark: SparkSession, log_path: str, root: str, sites:
     sink = SiteCounts(root, sites)
     _run(outcome_moves(read_fetch_stream(spark, log_path), max_retries), sink, root)
     return sink
+
+
+# Ship this module's code with the stateful step, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))

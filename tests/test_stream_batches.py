@@ -4,10 +4,11 @@ import glob
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from crawlframe.streaming import jobs
-from crawlframe.streaming.outcomes import run_outcome_stream, run_site_count_stream
+from crawlframe.streaming.outcomes import _outcome_keeper, run_outcome_stream, run_site_count_stream
 from tests.helpers import fetch_rows, site_rows
 
 PAGE = "https://www.directory.example/fr/d/geneve/plombier-"
@@ -53,3 +54,25 @@ def test_a_merged_batch_writes_one_file_for_each_bucket(spark, folder):
     jobs.stream_business_records(spark, folder, root)
     buckets = glob.glob(os.path.join(root, "businesses", "bucket=*"))
     assert len(glob.glob(os.path.join(root, "businesses", "bucket=*", "version=*", "*.parquet"))) == len(buckets) > 1
+
+
+class KeptState:
+    """What a stream remembers of one group."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_keeps_the_outcomes_of_many_urls():
+    state, keep = KeptState(), _outcome_keeper(3)
+
+    def moves(*records):
+        batch = pd.DataFrame(records, columns=["url", "attempt", "fetch_id", "status"])
+        return {tuple(row) for part in keep((0,), iter([batch]), state) for row in part.itertuples(index=False)}
+
+    assert moves(("a", 1, 5, 200), ("b", 1, 6, 500), ("c", 4, 7, 200)) == {("a", "ok", None), ("b", "failed", None), ("c", "failed", None)}
+    # The first record of attempt 1 of "a" comes late; "b" is answered at its second attempt; "c" stays as it was.
+    assert moves(("a", 1, 4, 404), ("b", 2, 8, 200), ("c", 5, 9, 200)) == {("a", "not_found", "ok"), ("b", "ok", "failed")}
+    assert moves(("a", 1, 5, 200), ("b", 1, 6, 500)) == set()
